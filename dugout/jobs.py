@@ -253,3 +253,117 @@ def audit_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_lineup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_lineup_coverage(_at_bats(spark, data_dir), read_table(spark, data_dir, "lineups"))
+
+
+# --- reading, archiving and loading ---------------------------------------------------
+
+from dugout.plans import loading  # noqa: E402
+from dugout.schemas import PITCH_COLUMNS  # noqa: E402
+from dugout.sources import feed as _feed  # noqa: E402
+from dugout.sources.tables import new_run_root, table_path, write_clustered  # noqa: E402
+from dugout.streaming import feed_stream  # noqa: E402
+
+# The default range of read_pitch_feed: one regular season.
+SEASON_START, SEASON_END = "2023-04-01", "2023-09-30"
+# Landing time separating the first load from the late rows in merge_late_at_bats.
+LATE_CUTOFF = "2024-07-01 00:00:00"
+
+
+def read_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw pitch rows of the 2023 regular season (April 1 to September 30), uncleaned."""
+    return _feed.read_pitch_feed(spark, table_path(data_dir, "pitch_feed"), SEASON_START, SEASON_END)
+
+
+def backfill_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the whole feed in weekly chunks into a fresh folder; return the rows landed."""
+    root = new_run_root(spark, "backfill_pitch_feed")
+    return _feed.backfill_pitch_feed(spark, table_path(data_dir, "pitch_feed"), f"{root}/feed")
+
+
+def archive_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw feed as CSV and return the archive read back with the feed's types."""
+    root = new_run_root(spark, "archive_raw_feed")
+    _feed.archive_raw_csv(_raw(spark, data_dir), f"{root}/archive")
+    return _feed.read_archive(spark, f"{root}/archive")
+
+
+def ingest_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole feed into empty pitches and at_bats tables; return their counts."""
+    root = new_run_root(spark, "ingest_pitch_feed")
+    return loading.ingest(spark, table_path(data_dir, "pitch_feed"), root)
+
+
+def write_pitches_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cleaned pitches laid out for skipping; return the table read back."""
+    root = new_run_root(spark, "write_pitches_clustered")
+    path = f"{root}/pitches_clustered"
+    write_clustered(_pitches(spark, data_dir), path)
+    return spark.read.parquet(path).select(*PITCH_COLUMNS)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the five core reports as tables; return their row counts."""
+    root = new_run_root(spark, "refresh_reports")
+    return loading.refresh_reports(spark, _raw(spark, data_dir), root)
+
+
+def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and load the dimension tables, quarantining failing rows."""
+    root = new_run_root(spark, "load_dimension_tables")
+    return loading.load_dimension_tables(spark, read_dimensions(spark, data_dir), root)
+
+
+def upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into pitches_current one landing year at a time; return the table."""
+    from pyspark.sql import functions as F
+
+    root = new_run_root(spark, "upsert_pitches")
+    target = f"{root}/pitches_current"
+    raw = _raw(spark, data_dir)
+    years = [r[0] for r in raw.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        batch = raw.where(F.year("landed_at") == y) if y is not None else raw.where(F.col("landed_at").isNull())
+        loading.upsert_pitches(spark, batch, target)
+    return loading.read_current_pitches(spark, target)
+
+
+def merge_late_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build at_bats from rows landed by the cutoff, then merge the late rows in."""
+    from pyspark.sql import functions as F
+
+    root = new_run_root(spark, "merge_late_at_bats")
+    target = f"{root}/at_bats_merged"
+    raw = _raw(spark, data_dir)
+    cutoff = F.lit(LATE_CUTOFF).cast("timestamp_ntz")
+    early = _clean(raw.where(F.col("landed_at") <= cutoff))
+    loading.build_at_bats(spark, early, target)
+    late = _clean(raw.where(~(F.col("landed_at") <= cutoff) | F.col("landed_at").isNull()))
+    loading.merge_at_bats(spark, _clean(raw), late, target)
+    return loading.read_at_bats(spark, target)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def stream_ingest_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_ingest_pitch_feed")
+    feed_stream.stream_ingest(spark, table_path(data_dir, "pitch_feed"), f"{root}/pitches_stream", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/pitches_stream").select(*PITCH_COLUMNS)
+
+
+def stream_at_bats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_at_bats_upsert")
+    feed_stream.stream_at_bats(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
+    return feed_stream.read_at_bats_live(spark, root)
+
+
+def stream_batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_batter_totals")
+    feed_stream.stream_batter_totals(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
+    return feed_stream.read_batter_totals(spark, root)
+
+
+def stream_live_game_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_root(spark, "stream_live_game_state")
+    feed_stream.stream_game_state(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
+    return feed_stream.read_game_state(spark, root)

@@ -35,9 +35,9 @@ _TEXT_INTS = ["pitch_number", "inning", "outs_before"]
 _RUNNERS = ["runner_on_1b", "runner_on_2b", "runner_on_3b"]
 
 
-def require_feed_columns(raw: DataFrame, required: Sequence[str] = REQUIRED_FEED_COLUMNS) -> None:
-    """Raise ``ValueError`` naming any required feed column that is missing."""
-    missing = [c for c in required if c not in raw.columns]
+def require_feed_columns(columns: Sequence[str], required: Sequence[str] = REQUIRED_FEED_COLUMNS) -> None:
+    """Raise ``ValueError`` naming any required feed column missing from ``columns``."""
+    missing = [c for c in required if c not in columns]
     if missing:
         raise ValueError(f"pitch feed lacks required columns: {', '.join(missing)}")
 

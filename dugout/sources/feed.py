@@ -34,15 +34,23 @@ def conform_raw_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+# Archives write NULL as a lone NUL character so that NULL and the empty
+# string stay distinct in CSV (quoted fields would otherwise blur them).
+ARCHIVE_NULL = "\u0000"
+
+
+def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet", null_value: str | None = None) -> DataFrame:
     """All landed feed rows under ``path`` with the declared schema, untouched.
 
     CSV files are read as text with a header and cast by column name (an
     explicit CSV schema would bind by position).
     """
     if fmt == "csv":
+        reader = spark.read
+        if null_value is not None:
+            reader = reader.option("nullValue", null_value)
         raw = (
-            spark.read.option("header", True)
+            reader.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
@@ -95,11 +103,13 @@ def archive_raw_csv(raw: DataFrame, path: str) -> None:
 
     Every field is quoted and quotes are escaped by doubling, so leading and
     trailing white space, commas, quotes, newlines and non-ASCII text come
-    back unchanged; timestamps keep their microseconds.
+    back unchanged; NULL is written as a NUL character so it stays distinct
+    from the empty string; timestamps keep their microseconds.
     """
     (
         raw.write.mode("errorifexists")
         .option("header", True)
+        .option("nullValue", ARCHIVE_NULL)
         .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -112,7 +122,7 @@ def archive_raw_csv(raw: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archive written by :func:`archive_raw_csv`, cast by name to the feed's types."""
-    return read_raw_feed(spark, path, fmt="csv")
+    return read_raw_feed(spark, path, fmt="csv", null_value=ARCHIVE_NULL)
 
 
 def date_chunks(start: dt.date, end: dt.date, days: int = 7) -> list[tuple[dt.date, dt.date]]:
@@ -134,17 +144,23 @@ def backfill_pitch_feed(
     start: str | None = None,
     end: str | None = None,
     chunk_days: int = 7,
+    chunks_per_job: int = 16,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Copy a long date range of the landed feed into ``target`` in weekly chunks.
 
-    Each chunk is one distributed read-filter-write job into its own
-    sub-folder, followed by a small marker file recording it as complete.
-    A chunk that fails to read is skipped with a warning; the rest still
-    land.  A rerun with the same arguments skips chunks already marked
-    complete, so an interrupted backfill resumes where it stopped and ends
-    with the same rows as an uninterrupted one.  Returns every row landed
-    for the range (possibly none).
+    The range is cut into consecutive ``chunk_days`` chunks covering every
+    date, the last one included.  Pending chunks are written in waves of up
+    to ``chunks_per_job`` consecutive chunks: one distributed job per wave
+    reads the wave's dates (text bounds let Parquet skip unrelated row
+    groups) and writes them partitioned by chunk.  After a wave commits,
+    a small marker per chunk records it complete.  If a wave fails, its
+    chunks are retried one by one and a chunk that still cannot be read is
+    skipped with a warning, so one bad chunk costs only itself.  A rerun
+    with the same arguments skips chunks already marked complete, so an
+    interrupted backfill resumes where it stopped and ends with the same
+    rows as an uninterrupted one.  Returns every row landed for the range
+    (possibly none).
 
     Without ``start``/``end`` the range is the feed's own first and last
     parseable game date, found by one aggregate over the scan.
@@ -158,33 +174,66 @@ def backfill_pitch_feed(
         start = start or lo.isoformat()
         end = end or hi.isoformat()
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    jvm_fs = _FileSystem(spark, target)
-    done = []
-    for lo, hi in date_chunks(first, last, chunk_days):
-        name = f"chunk={lo.isoformat()}_{hi.isoformat()}"
-        chunk_dir = f"{target}/{name}"
-        marker = f"{target}/_done/{name}.json"
-        if jvm_fs.exists(marker):
-            done.append(chunk_dir)
-            continue
+    fs = _FileSystem(spark, target)
+    chunks = date_chunks(first, last, chunk_days)
+    pending = [c for c in chunks if not fs.exists(_marker(target, c))]
+    for i in range(0, len(pending), chunks_per_job):
+        wave = pending[i : i + chunks_per_job]
         try:
-            rows = in_date_range(feed, lo.isoformat(), hi.isoformat())
-            # A fresh attempt folder per run: a half-written attempt from an
-            # interrupted run is never read, because only the marker's
-            # folder counts.
-            attempt = f"{chunk_dir}/attempt={uuid.uuid4().hex}"
-            rows.write.mode("errorifexists").parquet(attempt)
-        except Exception as exc:  # a corrupt or unreadable chunk is skipped
-            log.warning("backfill chunk %s..%s skipped: %s", lo, hi, exc)
+            _write_chunks(feed, target, wave, first, chunk_days)
+        except Exception as exc:  # isolate the unreadable chunk(s)
+            log.warning("backfill wave %s..%s failed (%s); retrying chunk by chunk", wave[0][0], wave[-1][1], exc)
+            for c in wave:
+                try:
+                    _write_chunks(feed, target, [c], first, chunk_days)
+                except Exception as exc2:  # a corrupt or unreadable chunk is skipped
+                    log.warning("backfill chunk %s..%s skipped: %s", c[0], c[1], exc2)
+                    continue
+                _mark(fs, target, c)
             continue
-        jvm_fs.write_text(marker, json.dumps({"start": lo.isoformat(), "end": hi.isoformat(), "path": attempt}))
-        done.append(chunk_dir)
-    paths = [json.loads(jvm_fs.read_text(f"{target}/_done/{p.rsplit('/', 1)[1]}.json"))["path"] for p in done]
+        for c in wave:
+            _mark(fs, target, c)
+    paths = []
+    for c in chunks:
+        m = _marker(target, c)
+        if fs.exists(m):
+            p = json.loads(fs.read_text(m)).get("path")
+            if p and fs.exists(p):
+                paths.append(p)
     if not paths:
         return spark.createDataFrame([], RAW_FEED_SCHEMA)
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(*paths)
 
 
+def _chunk_name(c: tuple[dt.date, dt.date]) -> str:
+    return f"{c[0].isoformat()}_{c[1].isoformat()}"
+
+
+def _marker(target: str, c) -> str:
+    return f"{target}/_done/{_chunk_name(c)}.json"
+
+
+def _write_chunks(feed: DataFrame, target: str, wave, first: dt.date, chunk_days: int) -> None:
+    """One job: the wave's rows, partitioned by chunk, into a fresh attempt folder."""
+    lo, hi = wave[0][0].isoformat(), wave[-1][1].isoformat()
+    d = date_from_text("game_date")
+    chunk_start = F.date_add(F.lit(first), (F.floor(F.datediff(d, F.lit(first)) / chunk_days) * chunk_days).cast("int"))
+    attempt = f"{target}/attempt={uuid.uuid4().hex}"
+    rows = in_date_range(feed, lo, hi).withColumn("_chunk", F.date_format(chunk_start, "yyyy-MM-dd"))
+    rows.write.mode("errorifexists").partitionBy("_chunk").parquet(attempt)
+    # Record where each chunk of this attempt landed (empty chunks have no folder).
+    for c in wave:
+        _PENDING_PATHS[(target, _chunk_name(c))] = f"{attempt}/_chunk={c[0].isoformat()}"
+
+
+_PENDING_PATHS: dict[tuple[str, str], str] = {}
+
+
+def _mark(fs: "_FileSystem", target: str, c) -> None:
+    path = _PENDING_PATHS.pop((target, _chunk_name(c)), None)
+    fs.write_text(_marker(target, c), json.dumps({"start": c[0].isoformat(), "end": c[1].isoformat(), "path": path}))
+
+
 class _FileSystem:
     """Small helper over Hadoop's FileSystem for marker files (works on any
     Hadoop-compatible store the cluster uses)."""
