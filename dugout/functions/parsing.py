@@ -17,36 +17,37 @@ from pyspark.sql import functions as F
 # Plain decimal notation with optional surrounding white space.
 NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+# The characters Java's \s matches: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _exact(text: Column) -> Column:
-    """The text as decimal(38, 10) when it is plain decimal notation, else NULL."""
+def _numeric_text(text: Column) -> Column:
+    """The trimmed text when it is plain decimal notation, else NULL."""
     s = text.cast("string")
-    trimmed = F.regexp_replace(s, r"^\s+|\s+$", "")
-    return F.when(s.rlike(NUMERIC_TEXT), trimmed.try_cast("decimal(38,10)"))
+    return F.when(s.rlike(NUMERIC_TEXT), F.btrim(s, F.lit(WHITESPACE)))
 
 
 def lenient_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Parse text to ``decimal(precision, scale)``, rounding half away from zero.
 
-    Junk and values too large for the type become NULL.
+    The cast from text to decimal is exact and rounds half-up on the
+    magnitude; junk and values too large for the type become NULL.
     """
-    rounded = F.round(_exact(_as_col(c)), scale)
-    return rounded.try_cast(f"decimal({precision},{scale})")
+    return _numeric_text(_as_col(c)).try_cast(f"decimal({precision},{scale})")
 
 
 def lenient_int(c: Column | str) -> Column:
     """Parse text to int; ``'3.0'`` gives 3, fractions round half away from zero."""
-    return F.round(_exact(_as_col(c)), 0).try_cast("int")
+    return _numeric_text(_as_col(c)).try_cast("decimal(38,0)").try_cast("int")
 
 
 def strip_all_whitespace(c: Column | str) -> Column:
     """Remove every white-space character, inside the text as well as around it."""
-    return F.regexp_replace(_as_col(c), r"\s", "")
+    return F.translate(_as_col(c), WHITESPACE, "")
 
 
 def date_from_text(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.operators.clean import clean_pitches as _clean
 from dugout.operators.keys import assign_surrogate_keys as _assign_surrogate_keys
@@ -17,7 +18,11 @@ from dugout.operators.plate_appearances import derive_at_bats as _derive_at_bats
 from dugout.operators.plate_appearances import derive_pa_runs as _derive_pa_runs
 from dugout.operators import quality
 from dugout.plans import batting, feed_health, pitching, runs, situational, trends
-from dugout.sources.tables import read_dimensions, read_table
+from dugout.plans import loading
+from dugout.schemas import PITCH_COLUMNS
+from dugout.sources import feed as _feed
+from dugout.sources.tables import new_run_root, read_dimensions, read_table, table_path, write_clustered
+from dugout.streaming import feed_stream
 
 # Raw columns that some jobs carry through cleaning.
 POST_SCORES = ["post_home_score", "post_away_score"]
@@ -257,12 +262,6 @@ def audit_lineup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reading, archiving and loading ---------------------------------------------------
 
-from dugout.plans import loading  # noqa: E402
-from dugout.schemas import PITCH_COLUMNS  # noqa: E402
-from dugout.sources import feed as _feed  # noqa: E402
-from dugout.sources.tables import new_run_root, table_path, write_clustered  # noqa: E402
-from dugout.streaming import feed_stream  # noqa: E402
-
 # The default range of read_pitch_feed: one regular season.
 SEASON_START, SEASON_END = "2023-04-01", "2023-09-30"
 # Landing time separating the first load from the late rows in merge_late_at_bats.
@@ -315,8 +314,6 @@ def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into pitches_current one landing year at a time; return the table."""
-    from pyspark.sql import functions as F
-
     root = new_run_root(spark, "upsert_pitches")
     target = f"{root}/pitches_current"
     raw = _raw(spark, data_dir)
@@ -329,8 +326,6 @@ def upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build at_bats from rows landed by the cutoff, then merge the late rows in."""
-    from pyspark.sql import functions as F
-
     root = new_run_root(spark, "merge_late_at_bats")
     target = f"{root}/at_bats_merged"
     raw = _raw(spark, data_dir)
