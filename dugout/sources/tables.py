@@ -148,3 +148,39 @@ def write_clustered(
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
+
+
+def table_schemas() -> dict:
+    """Declared schemas of the six tables, parents before children."""
+    from dugout.schemas import AT_BATS_SCHEMA, PITCHES_SCHEMA
+
+    return {**DIMENSION_SCHEMAS, "at_bats": AT_BATS_SCHEMA, "pitches": PITCHES_SCHEMA}
+
+
+def create_tables(spark: SparkSession, root: str) -> None:
+    """(Re)create the six tables under ``root`` as empty typed Parquet tables.
+
+    Safe to repeat: each table is replaced by an empty one with its declared
+    schema.  Loads never call this implicitly.
+    """
+    for name, schema in table_schemas().items():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/{name}")
+
+
+def conform_schema(df: DataFrame, table: str) -> DataFrame:
+    """Cast to a table's declared columns and types by name.
+
+    Omitted columns take their default (runner flags false, runs 0, a
+    lineup's ``is_starter`` true) or NULL; an explicit NULL stays NULL;
+    decimals round half away from zero to their scale.
+    """
+    from dugout.schemas import COLUMN_DEFAULTS
+
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    cols = []
+    for f in table_schemas()[table].fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
