@@ -8,6 +8,8 @@ ever writes to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -41,15 +43,18 @@ def read_dimensions(spark: SparkSession, data_dir: str, names: Sequence[str] = D
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared durable folder (``spark.checkpoint.dir``).
 
-    Raises when the session names none: a job must not fall back to a
-    machine-local folder that other executors cannot see.
+    Where the session names none, a scratch folder serves only if driver and
+    executors are one process; a cluster without the setting is an error,
+    since its executors would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="dugout-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
