@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import mixing, sharding
+from dugout.llm import line_dedup, mixing, sharding
 from dugout.sources.tables import read_table
 
 
@@ -24,3 +24,10 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes of every document."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that at least three documents share, as a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.apply_keeps(docs, line_dedup.line_keeps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
