@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import line_dedup, mixing, sharding
+from dugout.llm import line_dedup, mixing, packing, sharding
 from dugout.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     kept = line_dedup.apply_keeps(docs, line_dedup.line_keeps(docs))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequence and offset of every document's pieces, packed into 4096-token sequences."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))
