@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import line_dedup, mixing, packing, sharding
+from dugout.llm import line_dedup, mixing, packing, secrets, sharding
 from dugout.sources.tables import read_table
 
 
@@ -36,3 +36,20 @@ def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence and offset of every document's pieces, packed into 4096-token sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the credentials in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    ratios = secrets.train_ratios(secrets.labelled_strings(docs))
+    ranks = F.transform("spans", lambda s: s["rank"])
+    known = F.filter("spans", lambda s: s["rank"] < secrets.KINDS.index("random"))
+    return secrets.find_secrets(docs, ratios).select(
+        "doc_id",
+        *(
+            (F.size(ranks) - F.size(F.array_remove(ranks, n))).cast("bigint").alias(f"n_{kind}")
+            for n, kind in enumerate(secrets.KINDS[:3])
+        ),
+        F.sha2(secrets.listed(known).cast("binary"), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+    )
