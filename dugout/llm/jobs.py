@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import line_dedup, mixing, packing, secrets, sharding
+from dugout.llm import line_dedup, mixing, packing, secrets, sharding, top_k
 from dugout.sources.tables import read_table
 
 
@@ -53,3 +53,9 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.listed(known).cast("binary"), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every 20th vector with all others."""
+    vectors = top_k.whole_vectors(read_table(spark, data_dir, "embeddings"), scale=64)
+    return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
