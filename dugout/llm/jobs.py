@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import line_dedup, mixing, packing, secrets, sharding, top_k
+from dugout.llm import line_dedup, mixing, packing, quality, secrets, sharding, top_k
 from dugout.sources.tables import read_table
 
 
@@ -59,3 +59,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every 20th vector with all others."""
     vectors = top_k.whole_vectors(read_table(spark, data_dir, "embeddings"), scale=64)
     return top_k.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether it passes the rules and the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train_quality(docs, read_table(spark, data_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (
+        quality.score_quality(docs, model)
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= quality.THRESHOLD))
+        .select("doc_id", *quality.MEASURES, "base_failed", "kept", "probability")
+    )
