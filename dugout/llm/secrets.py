@@ -61,7 +61,8 @@ def labelled_strings(docs: DataFrame, documents: int = 2000, digests: int = 4000
     Ordinary ones are the long words of at most ``documents`` documents, chosen
     by a hash of their id; random ones are digests in hexadecimal and base 64.
     """
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{8,}([_-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
     ordinary = sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
