@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import line_dedup, mixing, packing, quality, secrets, sharding, top_k
+from dugout.llm import language, line_dedup, mixing, packing, quality, secrets, sharding, top_k
 from dugout.sources.tables import read_table
 
 
@@ -72,3 +72,9 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= quality.THRESHOLD))
         .select("doc_id", *quality.MEASURES, "base_failed", "kept", "probability")
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; its source stands for the host."""
+    docs = read_table(spark, data_dir, "documents").withColumn("host", F.col("source"))
+    return language.identify_languages(docs, language.train_languages(docs))
