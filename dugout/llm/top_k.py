@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 #: Rows of one cell: queries by candidates.
 CELL = (16384, 8192)
 #: Dimensions added between two prunings.
-BLOCK = 16
+BLOCK = 32
+#: Queries whose first block is computed in one matrix product.
+TOGETHER = 64
 
 
 def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """Yield ``query_id, ids, scores`` of each query's ``k`` best candidates, ties to smaller ids."""
+    heavy_first = np.argsort(-(vectors**2).sum(0), kind="stable")
+    queries, vectors = queries[:, heavy_first], vectors[:, heavy_first]
     by_dimension = np.ascontiguousarray(vectors.T)
     ends = range(BLOCK, vectors.shape[1] + BLOCK, BLOCK)
     rest = {end: np.sqrt((by_dimension[end:] ** 2).sum(0)) for end in ends}
-    for query_id, query in zip(query_ids, queries):
+    for at, (query_id, query) in enumerate(zip(query_ids, queries)):
+        if at % TOGETHER == 0:  # all candidates take part in the first block
+            opening = queries[at : at + TOGETHER, :BLOCK] @ by_dimension[:BLOCK]
         alive = np.flatnonzero(ids != query_id)
-        scores, least = np.zeros(len(alive)), -np.inf
+        scores, least = opening[at % TOGETHER, alive], -np.inf
         for end in ends:
-            block = slice(end - BLOCK, end)
-            scores += query[block] @ by_dimension[block, alive]
+            if end > BLOCK:
+                scores += query[end - BLOCK : end] @ by_dimension[end - BLOCK : end, alive]
             if len(alive) <= k or end >= len(query):
                 continue
             # The whole scores of the k leaders are a floor that any result must reach.
