@@ -1,32 +1,57 @@
-"""Hashed words and character n-grams of whole texts."""
+"""Hashed words and character n-grams of whole texts, without a Python step per word."""
 
 from __future__ import annotations
 
-from functools import lru_cache
-from hashlib import blake2b
-
 import numpy as np
 
-#: Words whose hashes a worker remembers at a time; about 200 bytes each.
-REMEMBERED_WORDS = 500_000
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, the same on every machine, remembered once computed."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return found
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
+#: Bytes of text hashed at a time, which bounds the memory that long texts take.
+PART = 1 << 20
+WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def scramble(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly; different ones stay different."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(33))
+
+
+def _hash_part(part: bytes) -> np.ndarray:
+    codes = np.frombuffer(part, np.uint8)
+    solid = ~WHITE[codes]
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    firsts = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), _BASE))
+    return scramble(np.add.reduceat(_CODES[codes[solid]] * powers[place], firsts))
+
+
+def hash_words(text: bytes) -> np.ndarray:
+    """64-bit hash of each word, a run of bytes other than ASCII white space, in order."""
+    if len(text) <= PART:
+        return _hash_part(text)
+    parts, start = [], 0
+    while start < len(text):
+        end = start + PART
+        while end < len(text) and not WHITE[text[end]]:
+            end += 1
+        parts.append(_hash_part(text[start:end]))
+        start = end
+    return np.concatenate(parts)
+
+
+def combine(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each run of ``length`` words; of all words together if there are fewer."""
+    count = max(1, len(words) - length + 1) if len(words) else 0
+    mixed = np.full(count, min(length, len(words)), np.uint64)
+    for at in range(min(length, len(words))):
+        mixed = scramble(mixed + words[at : at + count]) * _BASE
+    return mixed
 
 
 def char_grams(text: bytes, buckets: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import language, line_dedup, mixing, packing, quality, secrets, sharding, top_k
+from dugout.llm import language, line_dedup, mixing, near_dedup, packing, quality, secrets, sharding, top_k
 from dugout.sources.tables import read_table
 
 
@@ -78,3 +78,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; its source stands for the host."""
     docs = read_table(spark, data_dir, "documents").withColumn("host", F.col("source"))
     return language.identify_languages(docs, language.train_languages(docs))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those that share at least 80% of their word pairs."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=2)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.grams import char_grams, word_hashes
+from dugout.llm.grams import char_grams, combine, hash_words
 
 WORD_BUCKETS, GRAM_BUCKETS = 2048, 4096
 #: Probability of good quality from which a document is kept.
@@ -54,8 +54,7 @@ def repeated_words(words: np.ndarray) -> int:
     """Words that lie in a window of three found at least twice."""
     if len(words) < 4:
         return 0
-    odd = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-    windows = words[:-2] * odd[0] + words[1:-1] * odd[1] + words[2:]
+    windows = combine(words, 3)
     ordered = np.sort(windows)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(twice):
@@ -107,7 +106,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Quali
             packed = []
             for text in batch.column(0):
                 raw = (text.as_py() or "").encode()
-                packed.append(features(raw, word_hashes().of(raw.split())).astype(np.float16).tobytes())
+                packed.append(features(raw, hash_words(raw)).astype(np.float16).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column(1)], names=["x", "y"])
 
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", F.col("quality").cast("double"))
@@ -139,7 +138,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             figures, chances = [], []
             for text in batch.column(1):
                 raw = (text.as_py() or "").encode()
-                words = word_hashes().of(raw.split())
+                words = hash_words(raw)
                 figures.append(measures(raw, words))
                 chances.append(float(model.probability(features(raw, words))))
             columns = [pa.array(c, pa.int64()) for c in (zip(*figures) if figures else [[]] * len(MEASURES))]
