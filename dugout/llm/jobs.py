@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import language, line_dedup, mixing, near_dedup, packing, quality, secrets, sharding, top_k
+from dugout.llm import (
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    top_k,
+    url_filter,
+)
 from dugout.sources.tables import read_table
 
 
@@ -83,3 +94,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document among those that share at least 80% of their word pairs."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=2)
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, and the rule that says so."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.train_urls(pages))
