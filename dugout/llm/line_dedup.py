@@ -77,13 +77,14 @@ def apply_keeps(docs: DataFrame, keeps: DataFrame) -> DataFrame:
 
     A document that loses every line stays, with an empty text.
     """
-    kept = F.flatten(F.transform("_keep", lambda run: F.slice(_lines("text"), run["first"] + 1, run["count"])))
-    found = keeps.select(F.col("doc_id").alias("_id"), F.col("n_dropped").alias("_dropped"), F.col("keep").alias("_keep"))
-    text = F.when(F.col("_keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return docs.join(found, F.col("doc_id") == F.col("_id"), "left").select(
+    rows = docs.select(F.struct("*").alias("row"))  # so that no column of theirs can clash with new ones
+    lines = _lines("row.text")
+    kept = F.flatten(F.transform("keep", lambda run: F.slice(lines, run["first"] + 1, run["count"])))
+    text = F.when(F.col("keep").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    return rows.join(keeps, F.col("row.doc_id") == F.col("doc_id"), "left").select(
         *others,
         text.alias("text"),
-        F.size(_lines("text")).cast("bigint").alias("n_lines"),
-        F.coalesce("_dropped", F.lit(0)).cast("bigint").alias("n_dropped"),
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.coalesce("n_dropped", F.lit(0)).cast("bigint").alias("n_dropped"),
     )

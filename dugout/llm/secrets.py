@@ -24,6 +24,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Log-likelihood ratio from which a string is random: it outweighs odds of 1 to 20,000.
 LEAST_RATIO = 10.0
+#: Pairs that the usual shares count for after each character.
+BORROWED = 5.0
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
 
@@ -63,7 +65,8 @@ def labelled_strings(docs: DataFrame, documents: int = 2000, digests: int = 4000
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{8,}([_-][A-Za-z]+)*(?![A-Za-z0-9+/_=-])"), F.lit(0))
+    letters = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_=-])"
+    words = F.regexp_extract_all("text", F.lit(letters), F.lit(0))
     ordinary = sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     drawn = F.when(F.col("id") % 2 == 0, digest).otherwise(F.base64(F.unhex(digest)))
@@ -91,14 +94,13 @@ def train_ratios(samples: DataFrame) -> list[float]:
     )
     counted = codes.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect()
     seen = {(r["is_random"], r["pair"]): r["count"] for r in counted}
-    ratios = []
-    for before in range(width):
-        row = range(before * width, (before + 1) * width)
-        totals = [sum(seen.get((kind, p), 0) + 0.5 for p in row) for kind in (True, False)]
-        for pair in row:
-            random, ordinary = ((seen.get((kind, pair), 0) + 0.5) / n for kind, n in zip((True, False), totals))
-            ratios.append(math.log(random / ordinary))
-    return ratios
+    logs = []
+    for kind in (True, False):
+        follows = [sum(seen.get((kind, before * width + c), 0) for before in range(width)) + 0.5 for c in range(width)]
+        usual = [n / sum(follows) for n in follows]
+        rows = [[seen.get((kind, before * width + c), 0) for c in range(width)] for before in range(width)]
+        logs.append([math.log((n + BORROWED * u) / (sum(row) + BORROWED)) for row in rows for n, u in zip(row, usual)])
+    return [random - ordinary for random, ordinary in zip(*logs)]
 
 
 def random_ratio(value: Column, ratios: list[float]) -> Column:

@@ -32,6 +32,7 @@ def jump_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
 
     A null key is a key like any other.  Each jump draws from a hash of key and
     jump number, so growing the number of shards never changes earlier jumps.
+    Columns of these names are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -48,7 +49,7 @@ def jump_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
         out = out.withColumn("_walk", F.when(F.col("_walk.next") < grown, rest).otherwise(F.col("_walk")))
     at, before = F.col("_walk.at"), F.col("_walk.before")
     return out.select(
-        *df.columns,
+        *(c for c in df.columns if c not in ("shard", "grown_shard")),
         F.when(at == shards, before).otherwise(at).cast("int").alias("shard"),
         at.cast("int").alias("grown_shard"),
     )
