@@ -21,7 +21,15 @@ from dugout.plans import batting, feed_health, pitching, runs, situational, tren
 from dugout.plans import loading
 from dugout.schemas import PITCH_COLUMNS
 from dugout.sources import feed as _feed
-from dugout.sources.tables import new_run_root, read_dimensions, read_table, table_path, write_clustered
+from dugout.sources.tables import (
+    DIMENSIONS,
+    new_run_root,
+    read_dimensions,
+    read_table,
+    shared_root,
+    table_path,
+    write_clustered,
+)
 from dugout.streaming import feed_stream
 
 # Raw columns that some jobs carry through cleaning.
@@ -274,9 +282,14 @@ def read_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the whole feed in weekly chunks into a fresh folder; return the rows landed."""
-    root = new_run_root(spark, "backfill_pitch_feed")
-    return _feed.backfill_pitch_feed(spark, table_path(data_dir, "pitch_feed"), f"{root}/feed")
+    """Backfill the whole feed in weekly chunks; return the rows landed.
+
+    The target folder belongs to the feed's files as they are now, so a call
+    after a stop goes on with the missing chunks, and new files start afresh.
+    """
+    path = table_path(data_dir, "pitch_feed")
+    target = f"{shared_root(spark)}/dugout/backfill_pitch_feed/{_feed.files_digest(spark, path)}"
+    return _feed.backfill_pitch_feed(spark, path, target)
 
 
 def archive_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +322,9 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the dimension tables, quarantining failing rows."""
     root = new_run_root(spark, "load_dimension_tables")
-    return loading.load_dimension_tables(spark, read_dimensions(spark, data_dir), root)
+    # Read as landed: only then can the load tell an absent column from a NULL.
+    landed = {name: spark.read.parquet(table_path(data_dir, name)) for name in DIMENSIONS}
+    return loading.load_dimension_tables(spark, landed, root)
 
 
 def upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,13 @@ def duplicate_pitch_report(raw: DataFrame) -> DataFrame:
     column but ``landed_at``.  Rows are compared through a 96-bit
     fingerprint of those columns (xxhash64 plus murmur3), so the shuffle
     carries a few fixed-width columns per row instead of the whole row
-    with its long play text.
+    with its long play text.  Spark's hashes pass over NULLs, so which
+    columns are NULL is hashed too: a value that moves to a neighbouring
+    column makes a new version.
     """
     pn = lenient_int("pitch_number")
-    compared = [c for c in raw.columns if c != "landed_at"]
+    columns = [c for c in raw.columns if c != "landed_at"]
+    compared = [*columns, F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in columns))]
     keyed = raw.select(
         "game_pk",
         "at_bat_number",
@@ -212,38 +215,21 @@ def reconcile_game_scores(pitches: DataFrame, games: DataFrame) -> DataFrame:
         F.col("home_score").cast("int").alias("table_home"),
         F.col("away_score").cast("int").alias("table_away"),
     ).distinct()
-    matched = table_rows.join(feed, "game_id", "inner")
-    mismatch = matched.where(
-        ~(
-            F.col("table_home").eqNullSafe(F.col("feed_home"))
-            & F.col("table_away").eqNullSafe(F.col("feed_away"))
-        )
-    ).withColumn("status", F.lit("score_mismatch"))
-    missing_in_feed = (
-        table_rows.join(feed, "game_id", "left_anti")
-        .groupBy("game_id")
-        .agg(F.max("table_home").alias("table_home"), F.max("table_away").alias("table_away"))
-        .select(
-            "game_id",
-            F.lit(None).cast("bigint").alias("feed_home"),
-            F.lit(None).cast("bigint").alias("feed_away"),
-            "table_home",
-            "table_away",
-            F.lit("missing_in_feed").alias("status"),
-        )
-    )
-    missing_in_games = feed.join(table_rows, "game_id", "left_anti").select(
-        "game_id",
-        "feed_home",
-        "feed_away",
-        F.lit(None).cast("int").alias("table_home"),
-        F.lit(None).cast("int").alias("table_away"),
-        F.lit("missing_in_games").alias("status"),
-    )
-    cols = ["game_id", "feed_home", "feed_away", "table_home", "table_away", "status"]
+    both = table_rows.withColumn("_listed", F.lit(True)).join(feed.withColumn("_played", F.lit(True)), "game_id", "full_outer")
+    agree = F.col("table_home").eqNullSafe(F.col("feed_home")) & F.col("table_away").eqNullSafe(F.col("feed_away"))
+    status = (
+        F.when(F.col("_listed").isNull(), "missing_in_games")
+        .when(F.col("_played").isNull(), "missing_in_feed")
+        .when(~agree, "score_mismatch")
+    )
+    # A game that is only listed is reported once, with its largest scores.
+    listed_only = F.col("status") == "missing_in_feed"
+    version = F.when(~listed_only, F.struct("table_home", "table_away"))
     return (
-        mismatch.select(*cols)
-        .unionByName(missing_in_feed.select(*cols))
-        .unionByName(missing_in_games.select(*cols))
+        both.withColumn("status", status)
+        .where(F.col("status").isNotNull())
+        .groupBy("game_id", "feed_home", "feed_away", "status", version.alias("_version"))
+        .agg(F.max("table_home").alias("table_home"), F.max("table_away").alias("table_away"))
+        .select("game_id", "feed_home", "feed_away", "table_home", "table_away", "status")
         .orderBy("game_id", "status")
     )

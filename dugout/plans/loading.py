@@ -21,14 +21,12 @@ from dugout.operators.plate_appearances import PA_KEYS, derive_at_bats, derive_p
 from dugout.operators.quality import domain_rules, not_null_rules, width_rules
 from dugout.plans import batting, pitching, runs, situational, trends
 from dugout.schemas import (
-    COLUMN_DEFAULTS,
     DIMENSION_KEYS,
-    DIMENSION_SCHEMAS,
     FOREIGN_KEYS,
     PITCH_COLUMNS,
 )
 from dugout.sources.feed import archive_raw_csv, read_pitch_feed
-from dugout.sources.tables import game_block, load_table, overwrite_blocks, path_exists, verify_load
+from dugout.sources.tables import conform_schema, game_block, load_table, overwrite_blocks, path_exists, verify_load
 
 POST_SCORES = ["post_home_score", "post_away_score"]
 
@@ -112,18 +110,6 @@ def refresh_reports(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame
 # ---------------------------------------------------------------------------
 
 
-def _conform(table: str, df: DataFrame) -> DataFrame:
-    """Declared columns and types; absent columns take their default or NULL."""
-    defaults = COLUMN_DEFAULTS.get(table, {})
-    cols = []
-    for f in DIMENSION_SCHEMAS[table].fields:
-        if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 def validate_dimension(table: str, df: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of ``table`` with ``failed_rules``: every rule the row breaks.
 
@@ -159,24 +145,24 @@ def load_dimension_tables(spark: SparkSession, tables: Mapping[str, DataFrame],
     """Validate the dimension tables; load passing rows, quarantine failing ones.
 
     Passing rows go to ``<root>/<table>`` with the declared types; failing
-    rows go to ``<root>/quarantine`` with their table name, values (as
-    JSON) and failed rules.  Each validated table is staged once so the two
+    rows go to ``<root>/quarantine``, one folder per table, with their values
+    (as JSON) and failed rules.  A later load replaces both.  Each validated table is staged once so the two
     writes do not validate twice.  Returns ``(table_name, loaded,
     quarantined)``.
     """
     run = uuid.uuid4().hex
+    tables = {table: conform_schema(df, table) for table, df in tables.items()}
     for table, df in tables.items():
         stage = f"{root}/_stage/{table}_{run}"
         validate_dimension(table, df, tables).write.mode("errorifexists").parquet(stage)
         checked = spark.read.parquet(stage)
         passing = checked.where(F.size("failed_rules") == 0).drop("failed_rules")
-        load_table(_conform(table, passing), f"{root}/{table}", "overwrite")
+        load_table(passing, f"{root}/{table}", "overwrite")
         failing = checked.where(F.size("failed_rules") > 0).select(
-            F.lit(table).alias("table_name"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_values"),
             "failed_rules",
         )
-        load_table(failing, f"{root}/quarantine", "append")
+        load_table(failing, f"{root}/quarantine/table_name={table}", "overwrite")
     loaded = verify_load(spark, {t: f"{root}/{t}" for t in tables}).withColumnRenamed("row_count", "loaded")
     quarantined = (
         spark.read.parquet(f"{root}/quarantine")

@@ -256,40 +256,16 @@ def approx_exit_velocity_quantiles(pitches: DataFrame, accuracy: int = 10000) ->
     ).orderBy("batter_id")
 
 
-def approx_distinct_opponents(pitches: DataFrame, exact_below: int = 20, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_opponents(pitches: DataFrame) -> DataFrame:
     """Pitches seen and distinct pitchers faced per batter.
 
-    The distinct count is a HyperLogLog++ sketch (``approx_count_distinct``,
-    relative standard deviation ``rsd``) merged map-side, so its memory per
-    batter is fixed however many pitches he sees.  Sketch collisions can
-    make small counts off by one, so when the sketch reports at most
-    ``2 * exact_below`` the count is replaced by an exact one from the
-    batter's distinct (batter, pitcher) pairs -- those batters have only a
-    few dozen pairs, and the pairs come from a map-side-combined aggregation.
+    Pitches are first counted per (batter, pitcher) pair and the pairs then
+    per batter.  Both steps combine before they shuffle, so the count is
+    exact at the price of an approximate one.
     """
-    b = pitches.select("batter_id", "pitcher_id")
-    sketch = b.groupBy("batter_id").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        F.approx_count_distinct("pitcher_id", rsd).alias("_approx"),
-    )
-    small = sketch.where(F.col("_approx") <= 2 * exact_below).select("batter_id")
-    exact = (
-        b.join(small, "batter_id", "left_semi")
-        .where(F.col("pitcher_id").isNotNull())
-        .groupBy("batter_id", "pitcher_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("batter_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
+    pairs = pitches.groupBy("batter_id", "pitcher_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        sketch.join(exact, "batter_id", "left")
-        .select(
-            "batter_id",
-            "pitches",
-            F.when(F.col("_approx") <= 2 * exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-            .otherwise(F.col("_approx"))
-            .cast("bigint")
-            .alias("distinct_pitchers"),
-        )
+        pairs.groupBy("batter_id")
+        .agg(F.sum("_n").cast("bigint").alias("pitches"), F.count("pitcher_id").alias("distinct_pitchers"))
         .orderBy("batter_id")
     )

@@ -9,11 +9,15 @@ that Spark pushes into the scan.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from dugout.functions.parsing import date_from_text
 from dugout.schemas import RAW_FEED_SCHEMA
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 
 def conform_raw_feed(df: DataFrame) -> DataFrame:
@@ -39,14 +44,18 @@ def conform_raw_feed(df: DataFrame) -> DataFrame:
 ARCHIVE_NULL = "\u0000"
 
 
-def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet", null_value: str | None = None) -> DataFrame:
+def read_raw_feed(
+    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str | None = None, skip_corrupt: bool = False
+) -> DataFrame:
     """All landed feed rows under ``path`` with the declared schema, untouched.
 
+    ``skip_corrupt`` leaves out files that can't be read instead of failing.
+
     CSV files are read as text with a header and cast by column name (an
     explicit CSV schema would bind by position).
     """
     if fmt == "csv":
-        reader = spark.read
+        reader = spark.read.option("ignoreCorruptFiles", skip_corrupt)
         if null_value is not None:
             reader = reader.option("nullValue", null_value)
         raw = (
@@ -58,7 +67,7 @@ def read_raw_feed(spark: SparkSession, path: str, fmt: str = "parquet", null_val
             .csv(path)
         )
         return conform_raw_feed(raw)
-    return spark.read.schema(RAW_FEED_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_FEED_SCHEMA).option("ignoreCorruptFiles", skip_corrupt).parquet(path)
 
 
 def in_date_range(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -154,21 +163,23 @@ def backfill_pitch_feed(
     to ``chunks_per_job`` consecutive chunks: one distributed job per wave
     reads the wave's dates (text bounds let Parquet skip unrelated row
     groups) and writes them partitioned by chunk.  After a wave commits,
-    a small marker per chunk records it complete.  If a wave fails, its
-    chunks are retried one by one and a chunk that still cannot be read is
-    skipped with a warning, so one bad chunk costs only itself.  A rerun
-    with the same arguments skips chunks already marked complete, so an
-    interrupted backfill resumes where it stopped and ends with the same
-    rows as an uninterrupted one.  Returns every row landed for the range
-    (possibly none).
+    a small marker per chunk records it complete.  If a wave fails, it is
+    tried once more without the files that Spark finds corrupt, with a
+    warning, so a bad file costs only its own rows; any other fault fails
+    again and ends the job.  A rerun with the same arguments skips chunks
+    already marked complete, so an interrupted backfill resumes where it
+    stopped and ends with the same rows as an uninterrupted one.  Returns
+    every row landed for the range (possibly none).
 
     Without ``start``/``end`` the range is the feed's own first and last
     parseable game date, found by one aggregate over the scan.
     """
     feed = read_raw_feed(spark, path, fmt)
+    readable = read_raw_feed(spark, path, fmt, skip_corrupt=True)
     if start is None or end is None:
         d = date_from_text("game_date")
-        lo, hi = feed.select(F.min(d), F.max(d)).first()
+        bounds = [F.min(d), F.max(d)]
+        lo, hi = _or_readable(lambda rows: rows.select(*bounds).first(), feed, readable, "the feed's date range")
         if lo is None:
             return spark.createDataFrame([], RAW_FEED_SCHEMA)
         start = start or lo.isoformat()
@@ -179,20 +190,11 @@ def backfill_pitch_feed(
     pending = [c for c in chunks if not fs.exists(_marker(target, c))]
     for i in range(0, len(pending), chunks_per_job):
         wave = pending[i : i + chunks_per_job]
-        try:
-            _write_chunks(feed, target, wave, first, chunk_days)
-        except Exception as exc:  # isolate the unreadable chunk(s)
-            log.warning("backfill wave %s..%s failed (%s); retrying chunk by chunk", wave[0][0], wave[-1][1], exc)
-            for c in wave:
-                try:
-                    _write_chunks(feed, target, [c], first, chunk_days)
-                except Exception as exc2:  # a corrupt or unreadable chunk is skipped
-                    log.warning("backfill chunk %s..%s skipped: %s", c[0], c[1], exc2)
-                    continue
-                _mark(fs, target, c)
-            continue
+        landed = _or_readable(
+            lambda rows: _write_chunks(rows, target, wave, first, chunk_days), feed, readable, f"{wave[0][0]}..{wave[-1][1]}"
+        )
         for c in wave:
-            _mark(fs, target, c)
+            fs.write_text(_marker(target, c), json.dumps({"start": c[0].isoformat(), "end": c[1].isoformat(), "path": landed[c]}))
     paths = []
     for c in chunks:
         m = _marker(target, c)
@@ -205,6 +207,20 @@ def backfill_pitch_feed(
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(*paths)
 
 
+def _or_readable(action: Callable[[DataFrame], T], feed: DataFrame, readable: DataFrame, what: str) -> T:
+    """``action`` on the feed or, should it fail, on the files that aren't corrupt."""
+    try:
+        return action(feed)
+    except (PySparkException, Py4JJavaError) as fault:
+        log.warning("backfill: reading %s failed; trying again without corrupt files: %s", what, fault)
+        return action(readable)
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Short name for the state of the files under ``path``: their names, sizes and times."""
+    return hashlib.sha256("\n".join(_FileSystem(spark, path).files(path)).encode()).hexdigest()[:24]
+
+
 def _chunk_name(c: tuple[dt.date, dt.date]) -> str:
     return f"{c[0].isoformat()}_{c[1].isoformat()}"
 
@@ -213,25 +229,18 @@ def _marker(target: str, c) -> str:
     return f"{target}/_done/{_chunk_name(c)}.json"
 
 
-def _write_chunks(feed: DataFrame, target: str, wave, first: dt.date, chunk_days: int) -> None:
-    """One job: the wave's rows, partitioned by chunk, into a fresh attempt folder."""
+def _write_chunks(feed: DataFrame, target: str, wave, first: dt.date, chunk_days: int) -> dict:
+    """One job: the wave's rows, partitioned by chunk, into a fresh attempt folder.
+
+    Returns where each chunk landed; empty chunks have no folder.
+    """
     lo, hi = wave[0][0].isoformat(), wave[-1][1].isoformat()
     d = date_from_text("game_date")
     chunk_start = F.date_add(F.lit(first), (F.floor(F.datediff(d, F.lit(first)) / chunk_days) * chunk_days).cast("int"))
     attempt = f"{target}/attempt={uuid.uuid4().hex}"
     rows = in_date_range(feed, lo, hi).withColumn("_chunk", F.date_format(chunk_start, "yyyy-MM-dd"))
     rows.write.mode("errorifexists").partitionBy("_chunk").parquet(attempt)
-    # Record where each chunk of this attempt landed (empty chunks have no folder).
-    for c in wave:
-        _PENDING_PATHS[(target, _chunk_name(c))] = f"{attempt}/_chunk={c[0].isoformat()}"
-
-
-_PENDING_PATHS: dict[tuple[str, str], str] = {}
-
-
-def _mark(fs: "_FileSystem", target: str, c) -> None:
-    path = _PENDING_PATHS.pop((target, _chunk_name(c)), None)
-    fs.write_text(_marker(target, c), json.dumps({"start": c[0].isoformat(), "end": c[1].isoformat(), "path": path}))
+    return {c: f"{attempt}/_chunk={c[0].isoformat()}" for c in wave}
 
 
 class _FileSystem:
@@ -250,6 +259,14 @@ class _FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def files(self, p: str) -> list[str]:
+        """Path, size and modification time of each file under ``p``, sorted."""
+        listing, found = self._fs.listFiles(self._path(p), True), []
+        while listing.hasNext():
+            f = listing.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        return sorted(found)
+
     def write_text(self, p: str, text: str) -> None:
         tmp = f"{p}.tmp-{uuid.uuid4().hex}"
         out = self._fs.create(self._path(tmp), True)

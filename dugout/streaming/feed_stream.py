@@ -32,15 +32,18 @@ from dugout.schemas import AT_BAT_COLUMNS, PITCH_COLUMNS, RAW_FEED_SCHEMA
 from dugout.sources.tables import game_block, is_file, overwrite_blocks, path_exists
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Landed files that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def read_feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The landed feed as a stream, bound to the feed's declared schema.
 
     ``feed_path`` is the landing folder; a single landed file is streamed
     through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(RAW_FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, feed_path):
         folder, name = feed_path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -150,7 +153,10 @@ def stream_batter_totals(spark: SparkSession, feed_path: str, root: str, checkpo
             .unionByName(spark.read.parquet(before))
             .distinct()
         )
+        # Batters whose last plate appearance went to someone else stay with zeros:
+        # only blocks that hold rows are replaced.
         totals = batting_counts(now.join(batters, "batter_id", "left_semi"), ["batter_id"])
+        totals = batters.where("batter_id IS NOT NULL").join(totals, "batter_id", "left").na.fill(0).select(*totals.columns)
         path = f"{root}/batter_totals"
         totals = totals.withColumn("batter_block", game_block("batter_id"))
         if path_exists(spark, path):
@@ -175,7 +181,7 @@ def stream_batter_totals(spark: SparkSession, feed_path: str, root: str, checkpo
 
 
 def read_batter_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/batter_totals").select(
+    return spark.read.parquet(f"{root}/batter_totals").where("plate_appearances > 0").select(
         "batter_id",
         "plate_appearances",
         "hits",

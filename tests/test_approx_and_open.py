@@ -108,7 +108,7 @@ def test_hot_cold_streaks_match_brute_force(spark, data_root):
 
 
 def test_woba_matches_brute_force(spark, data_root):
-    from dugout.plans.batting import WOBA_WEIGHTS
+    from dugout.plans.batting import WOBA_EXCLUDED, WOBA_WEIGHTS
 
     d = f"{data_root}/sf0.01"
     got = {r.batter_id: r.woba for r in jobs.woba_leaders(spark, d).collect()}
@@ -118,5 +118,5 @@ def test_woba_matches_brute_force(spark, data_root):
             assert b not in got
             continue
         num = sum(WOBA_WEIGHTS.get(r, 0) for r in g.result)
-        den = len(g) - g.result.isin(["sac_bunt", "other"]).sum()
+        den = len(g) - (g.hit_type.isna() | g.hit_type.isin(WOBA_EXCLUDED)).sum()
         assert abs(got[b] - num / den) <= 0.0005 + 1e-9

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from dugout import jobs
 from dugout.sources import feed
 from dugout.sources.feed import backfill_pitch_feed, date_chunks
 from dugout.sources.tables import shared_root
@@ -47,22 +48,26 @@ def test_backfill_resumes_and_matches(spark, data_root, monkeypatch):
     assert Counter(map(tuple, resumed.collect())) == expected
 
 
-def test_unreadable_chunk_is_skipped(spark, data_root, monkeypatch):
-    src = f"{data_root}/sf0.001/pitch_feed.parquet"
-    root = shared_root(spark) + f"/test-backfill-bad-{os.getpid()}"
-    real = feed._write_chunks
-    bad = (dt.date(2023, 4, 8), dt.date(2023, 4, 14))
+def test_corrupt_file_costs_only_its_own_rows(spark, data_root, tmp_path):
+    source = tmp_path / "pitch_feed.parquet"
+    spark.read.parquet(f"{data_root}/sf0.001/pitch_feed.parquet").repartition(3).write.parquet(str(source))
+    expected = Counter(map(tuple, backfill_pitch_feed(spark, str(source), f"{tmp_path}/good").collect()))
+    (source / "part-99999-corrupt.parquet").write_bytes(b"deliberately not a Parquet file, made up for this test")
+    found = backfill_pitch_feed(spark, str(source), f"{tmp_path}/with-bad-file")
+    assert Counter(map(tuple, found.collect())) == expected
 
-    def failing(feed_df, target, wave, first, days):
-        if bad in wave:
-            raise OSError("unreadable chunk")
-        return real(feed_df, target, wave, first, days)
 
-    monkeypatch.setattr(feed, "_write_chunks", failing)
-    out = backfill_pitch_feed(spark, src, f"{root}/c", "2023-04-01", "2023-04-30", chunks_per_job=4)
-    dates = {r.game_date for r in out.select("game_date").distinct().collect()}
-    assert not any("2023-04-08" <= d <= "2023-04-14" for d in dates)
-    monkeypatch.setattr(feed, "_write_chunks", real)
-    everything = backfill_pitch_feed(spark, src, f"{root}/d", "2023-04-01", "2023-04-30")
-    all_dates = {r.game_date for r in everything.select("game_date").distinct().collect()}
-    assert dates == {d for d in all_dates if not ("2023-04-08" <= d <= "2023-04-14")}
+def test_write_faults_fail_the_job(spark, data_root, tmp_path):
+    (tmp_path / "taken").write_text("a file where the target folder should be")
+    with pytest.raises(Exception):
+        backfill_pitch_feed(spark, f"{data_root}/sf0.001/pitch_feed.parquet", f"{tmp_path}/taken")
+
+
+def test_second_call_of_the_job_writes_nothing_new(spark, data_root, monkeypatch):
+    first = jobs.backfill_pitch_feed(spark, f"{data_root}/sf0.001").count()
+
+    def unexpected(*args):
+        raise AssertionError("all chunks were complete")
+
+    monkeypatch.setattr(feed, "_write_chunks", unexpected)
+    assert jobs.backfill_pitch_feed(spark, f"{data_root}/sf0.001").count() == first

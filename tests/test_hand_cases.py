@@ -170,3 +170,53 @@ def test_numeric_text_with_space_and_sign(spark):
     rows = [{"release_speed": " 94.25 ", "plate_x": "-0.0005", "launch_angle": "+12"}]
     r = clean_pitches(raw_feed(spark, rows)).first()
     assert (float(r.velocity_mph), float(r.plate_x), float(r.launch_angle)) == (94.25, -0.001, 12.0)
+
+
+def test_value_moving_to_the_next_column_is_a_new_version(spark):
+    from dugout.plans.feed_health import duplicate_pitch_report
+
+    schema = "game_pk bigint, at_bat_number bigint, pitch_number string, on_1b bigint, on_2b bigint, landed_at timestamp_ntz"
+    row = lambda first, second: (1, 1, "1", first, second, None)
+    moved = spark.createDataFrame([row(7, None), row(None, 7), row(None, 7)], schema)
+    (found,) = duplicate_pitch_report(moved).collect()
+    assert (found.deliveries, found.versions) == (3, 2)
+
+
+def test_keys_beyond_the_packed_range_still_get_ids(spark):
+    from dugout.operators.keys import assign_surrogate_keys
+
+    keys = [(1, 1, 1), (1, 1, 1500), (1, 1, 1500), (1, 70000, 1), (1, 1, None), (1, 1, None), (1, None, 1)]
+    rows = spark.createDataFrame([(*k, n) for n, k in enumerate(keys)], "game_id int, at_bat_number int, pitch_number int, x int")
+    found = [r.pitch_id for r in assign_surrogate_keys(rows).collect()]
+    assert found[1] == found[2] and found[4] == found[5]
+    assert len(set(found)) == 5 and all(i < 0 for i in found[4:]) and all(i >= 0 for i in found[:4])
+
+
+def test_dimension_load_defaults_and_repeats(spark, tmp_path):
+    from dugout.plans.loading import load_dimension_tables
+
+    players = spark.createDataFrame([(1, "A", "B"), (2, None, None)], "player_id bigint, first_name string, last_name string")
+    lineups = spark.createDataFrame([(1, None, 1), (2, None, 1)], "lineup_id bigint, game_id bigint, player_id bigint")
+    tables = {"players": players, "lineups": lineups}
+    for _ in range(2):
+        counts = {r.table_name: r.loaded + r.quarantined for r in load_dimension_tables(spark, tables, str(tmp_path)).collect()}
+        assert counts == {"players": 2, "lineups": 2}
+    explicit = lineups.selectExpr("*", "CAST(NULL AS boolean) AS is_starter")
+    from dugout.sources.tables import conform_schema
+
+    assert {r.is_starter for r in conform_schema(lineups, "lineups").collect()} == {True}
+    assert {r.is_starter for r in conform_schema(explicit, "lineups").collect()} == {None}
+
+
+def test_batter_who_loses_the_only_plate_appearance_disappears(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from dugout.streaming.feed_stream import read_batter_totals, stream_batter_totals
+
+    feed = spark.read.parquet(f"{data_root}/sf0.001/pitch_feed.parquet").where("events = 'single' AND batter IS NOT NULL")
+    pitch = feed.where("game_pk IS NOT NULL AND at_bat_number IS NOT NULL AND pitch_number IS NOT NULL").limit(1).cache()
+    for batter, landed in ((1000, "2024-01-01"), (9_000_000, "2024-01-02")):
+        moved = pitch.withColumn("batter", F.lit(batter).cast("bigint")).withColumn("landed_at", F.lit(landed).cast("timestamp_ntz"))
+        moved.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        stream_batter_totals(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert [(r.batter_id, r.plate_appearances) for r in read_batter_totals(spark, str(tmp_path / "out")).collect()] == [(9_000_000, 1)]
