@@ -17,7 +17,7 @@ from dugout.operators.keys import assign_surrogate_keys as _assign_surrogate_key
 from dugout.operators.plate_appearances import derive_at_bats as _derive_at_bats
 from dugout.operators.plate_appearances import derive_pa_runs as _derive_pa_runs
 from dugout.operators import quality
-from dugout.plans import batting, feed_health, pitching, runs, situational, trends
+from dugout.plans import batting, feed_health, pitching, runs, situational, standings, trends
 from dugout.plans import loading
 from dugout.schemas import PITCH_COLUMNS
 from dugout.sources import feed as _feed
@@ -236,6 +236,12 @@ def reconcile_game_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings of every season, league and division."""
+    tables = read_dimensions(spark, data_dir, ["games", "teams"])
+    return standings.season_standings(tables["games"], tables["teams"])
+
+
 # --- data quality ------------------------------------------------------------------
 
 

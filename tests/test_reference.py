@@ -22,6 +22,7 @@ ODD_SET = [
     "check_not_null",
     "duplicate_pitch_report",
     "reconcile_game_scores",
+    "season_standings",
     "upsert_pitches",
     "archive_raw_feed",
     "stream_live_game_state",
