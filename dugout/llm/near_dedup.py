@@ -8,8 +8,9 @@ passes is verified on the whole texts.
 
 Documents with equal sets are one node from the start, so a thousand copies
 cost as much as one.  Each set enters only the lists of its rarest values: two
-similar sets share so many that they must meet there.  Lists of many slightly
-different copies are first thinned by comparing all of them with one member.
+similar sets share so many that they must meet there several times.  Long lists,
+as many slightly different copies make them, are first thinned by comparing
+all entries with one of them.
 """
 
 from __future__ import annotations
@@ -33,10 +34,16 @@ RETAINED = 32
 #: Share of the retained values that a linked pair has in common at least.  At a
 #: similarity of 0.8 a pair falls below it once in a million times.
 SHARED = 0.4375
-#: Pairs per list entry beyond which lists are thinned before all pairs are formed.
-PAIRS_PER_ENTRY = 5
-#: Members that lists are compared with, one after the other, to thin them.
+#: Lists that two linked documents have in common at least.
+OVERLAPS = 3
+#: Entries up to which all pairs of a list are formed at once.
+SHORT_LIST = 100
+#: Open pairs in long lists, for each entry of any list, up to which all of them are formed.
+PAIRS_PER_ENTRY = 2
+#: Members that long lists are compared with, one after the other, to thin them.
 MOST_HUBS = 6
+#: Documents whose ids may be sent to every executor; 8 bytes each.
+FEW_DOCUMENTS = 1_000_000
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -63,22 +70,25 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame, similarity: float) -> DataFrame:
-    """``value, node, size``: each node under the rarest values of its sketch.
+    """``value, node, size, overlaps``: each node under the rarest values of its sketch.
 
-    Of ``n`` values of which two similar nodes share ``m``, the ``n - m + 1`` rarest of
-    either hold a common one.  Values that only one node has need no list.
+    Of ``n`` values of which two similar nodes share ``m``, the ``n - m + k`` rarest of
+    either hold ``k`` common ones; ``overlaps`` is that ``k``.  Values that only one
+    node has need no list.
     """
+    values = nodes.select("node", F.explode("sketch").alias("value"))
+    counts = values.groupBy("value").count().where("count > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
+    shared = values.join(counts, "value").groupBy("node").agg(rarest_first.alias("values"))
     kept = F.size("sketch")
     # Up to this size a similar node's sketch is its whole set, too.
     whole = F.col("size") <= math.floor(RETAINED * similarity)
-    common = F.when(whole, F.ceil(F.col("size") * similarity)).otherwise(math.ceil(RETAINED * SHARED))
-    entries = nodes.select("node", "size", (kept - common + 1).alias("room"), kept.alias("kept"), F.explode("sketch").alias("value"))
-    counts = entries.groupBy("value").count().where("count > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))
-    by_node = entries.join(counts, "value").groupBy("node", "size", "room", "kept").agg(rarest_first.alias("values"))
-    left = F.col("room") - (F.col("kept") - F.size("values"))  # values of this node alone come first
-    return by_node.where(left > 0).select(
-        F.explode(F.slice("values", F.lit(1), left.cast("int"))["value"]).alias("value"), "node", "size"
+    common = F.when(whole, F.ceil(F.col("size") * similarity)).otherwise(math.ceil(RETAINED * SHARED)).cast("int")
+    overlaps = F.least(F.lit(OVERLAPS), common)
+    left = kept - common + overlaps - (kept - F.size("values"))  # values of this node alone come first
+    listed = nodes.select("node", "size", "sketch").join(shared, "node").where(left > 0)
+    return listed.select(
+        F.explode(F.slice("values", F.lit(1), left)).alias("value"), "node", "size", overlaps.alias("overlaps")
     )
 
 
@@ -87,6 +97,14 @@ def _alike(a: Column, b: Column, similarity: float) -> Column:
     return F.least(a, b) >= F.greatest(a, b) * similarity
 
 
+def _pairs(lists: DataFrame, similarity: float, apart: Column) -> DataFrame:
+    """Pairs ``a, b`` of the entries of each list, as often as they meet."""
+    other = lists.select("value", *(F.col(c).alias(f"other_{c}") for c in lists.columns if c != "value"))
+    fits = (F.col("node") < F.col("other_node")) & _alike(F.col("size"), F.col("other_size"), similarity) & apart
+    least = F.least("overlaps", "other_overlaps").alias("overlaps")
+    return lists.join(other, "value").where(fits).select(F.col("other_node").alias("a"), F.col("node").alias("b"), least)
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose sketches, and then whole texts, are similar enough."""
     sketches = {side: nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab"}
@@ -95,15 +113,17 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, si
     likely = cut_lineage(
         pairs.join(sketches["a"], "a").join(sketches["b"], "b").where(common >= SHARED * F.size(union)).select("a", "b")
     )
-    asked = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"))
+    asked = cut_lineage(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    if asked.count() <= FEW_DOCUMENTS:  # then the texts of all others stay where they are
+        asked = F.broadcast(asked)
+    texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
     percent = round(100 * similarity)
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         found, known, last = [], None, None
         for a, b in zip(left, right):
-            if b is not last:
+            if b != last:
                 known, last = shingle_set(b, words), b
             own = shingle_set(a, words)
             both = len(np.intersect1d(own, known, assume_unique=True))
@@ -117,19 +137,24 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, si
 def link_nodes(nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """``node, component`` of every node that has a similar one."""
     lists = cut_lineage(inverted_lists(nodes, similarity))
-    entries, links, found = lists.count(), None, None
+    lengths = lists.groupBy("value").count()
+    short = lists.join(lengths.where(F.col("count").between(2, SHORT_LIST)).select("value"), "value")
+    often = _pairs(short, similarity, F.lit(True)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("overlaps").alias("least"))
+    # A pair that meets less often in short lists than it must also meets in a long one.
+    links = cut_lineage(verified(often.where("n >= least").select("a", "b"), nodes, docs, words, similarity))
+    found = connected_components(links)
+
+    long = cut_lineage(lists.join(lengths.where(F.col("count") > SHORT_LIST).select("value"), "value"))
+    entries = lists.count()
     for turn in range(MOST_HUBS + 1):
-        if found is None:
-            placed = lists.withColumn("component", F.col("node"))
-        else:
-            placed = lists.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        placed = long.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Only pairs from different components can still change the result.
         inside = placed.groupBy("value", "component").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size")).alias("hub")
         )
         open_lists = (
             inside.groupBy("value")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.max(F.struct("n", "hub", "component")).alias("main"))
+            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.max(F.struct("n", "component", "hub")).alias("main"))
             .select("value", "main", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs"))
             .where("pairs > 0")
         )
@@ -138,21 +163,17 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, words: int, similarity: float)
             break
         last = open_pairs <= PAIRS_PER_ENTRY * entries or turn == MOST_HUBS
         if last:
-            one = placed.join(open_lists.select("value"), "value")
-            other = one.select("value", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
-            apart = (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other_node"))
-            pairs = one.join(other, "value").where(apart & _alike(F.col("size"), F.col("other_size"), similarity))
-            pairs = pairs.select(F.col("other_node").alias("a"), F.col("node").alias("b"))
+            remaining = placed.join(open_lists.select("value"), "value")
+            pairs = _pairs(remaining, similarity, F.col("component") != F.col("other_component")).select("a", "b")
         else:
             pairs = placed.join(open_lists, "value").where(F.col("component") != F.col("main.component"))
             pairs = pairs.where(_alike(F.col("size"), F.col("main.hub.size"), similarity))
             pairs = pairs.select(F.col("node").alias("a"), F.col("main.hub.node").alias("b"))
-        new = verified(pairs.distinct(), nodes, docs, words, similarity)
-        links = cut_lineage(new if links is None else links.unionByName(new))
+        links = cut_lineage(links.unionByName(verified(pairs.distinct(), nodes, docs, words, similarity)))
         found = connected_components(links)
         if last:
             break
-    return found if found is not None else lists.select("node", F.col("node").alias("component")).limit(0)
+    return found
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -34,9 +34,10 @@ def edited(rng, words, share):
     return [rng.choice("abcdefgh") + str(rng.randint(0, 999)) if rng.random() < share else w for w in words]
 
 
-@pytest.mark.parametrize(("words", "pairs_per_entry"), [(2, 5), (5, 5), (2, 0)])
-def test_groups_match_all_pairs(spark, monkeypatch, words, pairs_per_entry):
-    monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", pairs_per_entry)  # 0: every list is thinned first
+@pytest.mark.parametrize(("words", "short_list", "pairs_per_entry"), [(2, 100, 5), (5, 100, 5), (2, 3, 1)])
+def test_groups_match_all_pairs(spark, monkeypatch, words, short_list, pairs_per_entry):
+    monkeypatch.setattr(near_dedup, "SHORT_LIST", short_list)  # with 3, most lists count as long
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", pairs_per_entry)
     rng = random.Random(words)
     texts = [None, "", " \n", "one", "One", "one two", "ONE  two", "one two three", "a b c d e", "a b c d f", "é É", "É é"]
     for size in (4, 6, 12, 40, 300):
