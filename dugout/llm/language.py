@@ -35,6 +35,7 @@ THRESHOLD = 0.5
 
 #: Digits, punctuation and control characters say nothing about a language.
 SPACED = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+LETTER = r"[A-Za-z]|[^\x00-\x7F]"
 
 
 def language_grams(text: str) -> np.ndarray:
@@ -56,14 +57,17 @@ class LanguageModel(NamedTuple):
         return GRAM_WEIGHT * (counts[seen] @ self.grams[seen])
 
 
-def train_languages(docs: DataFrame, rows: int = 4000) -> LanguageModel:
-    """Learn from the declared languages of at most ``rows`` documents, chosen by a hash of their id.
+def train_languages(docs: DataFrame, each: int = 1000) -> LanguageModel:
+    """Learn every language that a document with letters in its text declares.
 
-    ``UNKNOWN`` gives every n-gram the same probability.
+    All documents of a language count, or about ``each`` of them where it has more;
+    a hash picks those, so none moves.  ``UNKNOWN`` gives every n-gram the same
+    probability.
     """
-    declared = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
-    chosen = declared.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = declared.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+    declared = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    sizes = declared.groupBy("lang").count().select(F.col("lang").alias("_lang"), (each / F.col("count")).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) / float(1 << 32)
+    sample = declared.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).where(drawn < F.col("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,13 +81,12 @@ def train_languages(docs: DataFrame, rows: int = 4000) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "gram", "n"])
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, gram int, n bigint")
-    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).collect()
-    languages = sorted({row["lang"] for row in totals})
+    totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    languages, places = np.unique(np.array(totals["lang"].to_pylist(), str), return_inverse=True)
     counts = np.full((BUCKETS, len(languages) + 1), 0.1)
-    for row in totals:
-        counts[row["gram"], languages.index(row["lang"])] += row["n"]
+    counts[totals["gram"].to_numpy(), places] += totals["n"].to_numpy()
     counts[:, -1] = 1
-    return LanguageModel([*languages, UNKNOWN], np.log(counts / counts.sum(0)))
+    return LanguageModel([*languages.tolist(), UNKNOWN], np.log(counts / counts.sum(0)))
 
 
 def text_evidence(docs: DataFrame, model: LanguageModel) -> DataFrame:

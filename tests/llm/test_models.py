@@ -47,6 +47,16 @@ def test_languages_from_text_declaration_and_host(spark, rng):
     assert language.identify_languages(empty, language.train_languages(empty)).count() == 0
 
 
+def test_rare_languages_are_known_however_large_the_table(spark, rng):
+    schema = "doc_id bigint, text string, lang string, host string"
+    rows = [(n, sentence(rng, lang := "fr" if n in (700, 1900) else "en", 40), lang, "a.example.org") for n in range(2000)]
+    docs = spark.createDataFrame(rows, schema)
+    model = language.train_languages(docs, 50)
+    assert model.languages == ["en", "fr", language.UNKNOWN]
+    found = {r.doc_id: r for r in language.identify_languages(docs, model).collect()}
+    assert all(found[n].language == lang and found[n].kept for n, _, lang, _ in rows)
+
+
 def test_page_evidence_reads_markup_and_address(spark):
     html = '<!DOCTYPE html><HTML class="x" lang="FR-ca"><style>p{}</style><script>var a="<p>";</script><p>Un <b>eau</b><!-- en --></p>'
     rows = [(1, "https://News.Example.fr:80/a", html), (2, None, None)]
