@@ -86,9 +86,19 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Language of every document; its source stands for the host."""
+    """Language of every web page and every document, with one of ``doc_id`` and ``page_id`` set.
+
+    Pages bring what their markup declares and their real host; for documents
+    the source stands for the host.  Each table has its own model, as
+    declarations are reliable to a different degree in each.
+    """
     docs = read_table(spark, data_dir, "documents").withColumn("host", F.col("source"))
-    return language.identify_languages(docs, language.train_languages(docs))
+    pages = language.page_evidence(read_table(spark, data_dir, "pages"))
+    judged_docs, judged_pages = (language.identify_languages(t, language.train_languages(t)) for t in (docs, pages))
+    none = F.lit(None).cast("bigint")
+    return judged_docs.withColumn("page_id", none).unionByName(
+        judged_pages.withColumnRenamed("doc_id", "page_id").withColumn("doc_id", none)
+    )
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from dugout.llm import language, quality, secrets, top_k, url_filter
+from dugout.llm import jobs, language, quality, secrets, top_k, url_filter
 
 STEMS = {
     "en": "the ing and tion er of ly ed".split(),
@@ -65,6 +65,15 @@ def test_page_evidence_reads_markup_and_address(spark):
     assert found[1][1:] == (None, None, None)
 
 
+def test_language_job_covers_pages_and_documents(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    found = jobs.identify_languages(spark, data_dir).collect()
+    for table, key in (("documents", "doc_id"), ("pages", "page_id")):
+        ids = [r[0] for r in spark.read.parquet(f"{data_dir}/{table}.parquet").select(key).collect()]
+        assert sorted(r[key] for r in found if r[key] is not None) == sorted(ids)
+    assert all(r.declared for r in found if r.page_id is not None)
+
+
 def test_quality_measures_match_their_definitions(rng):
     for _ in range(300):
         text = "".join(rng.choices(["a", "b ", "é", "\n", " ", "# ", "|", "a b c ", "\x0b", "\x85"], k=rng.randint(0, 60)))
