@@ -10,6 +10,7 @@ expressions, without a shuffle of the texts.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ HEX = r"[0-9a-f]{16,}"
 #: Characters of keys and identifiers; any other one ends the string.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Letters and short numbers, joined by signs.  Random strings mix digits and letters and don't match.
+ORDINARY = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-])(?:[A-Za-z]*+[0-9]{0,8}+[+/_=-]++)*+[A-Za-z]*+[0-9]{0,8}+(?![A-Za-z0-9+/_=-])"
+)
+#: Signs that join words to names and paths.
+JOINTS = "/_-"
+#: Numbers for each word in names and paths, and their usual digits.
+NUMBERS, DIGITS = 0.1, 3
+#: Share of words that another one follows directly, with a capital letter.
+CAPITALS = 0.1
 #: Log-likelihood ratio from which a string is random: it outweighs odds of 1 to 20,000.
 LEAST_RATIO = 10.0
 #: Pairs that the usual shares count for after each character.
@@ -57,20 +68,20 @@ def _found(text: Column, pattern: str, kind: str, value_group: int = 0, min_valu
     return F.when(text.rlike(pattern), found).otherwise(start["spans"])
 
 
-def labelled_strings(docs: DataFrame, documents: int = 2000, digests: int = 4000) -> DataFrame:
-    """Training strings ``value, is_random``.
+def labelled_strings(docs: DataFrame, digests: int = 4000) -> DataFrame:
+    """Training strings ``value, is_random`` and how often each occurs, ``n``.
 
-    Ordinary ones are the long words of at most ``documents`` documents, chosen
-    by a hash of their id; random ones are digests in hexadecimal and base 64.
+    Ordinary ones are the words, numbers, names, dates and paths of all
+    documents, with a space on each side; random ones are digests in hexadecimal
+    and base 64.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    letters = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{8,}(?![A-Za-z0-9+/_=-])"
-    words = F.regexp_extract_all("text", F.lit(letters), F.lit(0))
-    ordinary = sample.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("word"))
+    ordinary = found.groupBy("word").agg(F.count("*").alias("n")).select(
+        F.concat(F.lit(" "), "word", F.lit(" ")).alias("value"), F.lit(False).alias("is_random"), "n"
+    )
     digest = F.sha2(F.col("id").cast("string").cast("binary"), 256)
     drawn = F.when(F.col("id") % 2 == 0, digest).otherwise(F.base64(F.unhex(digest)))
-    random = docs.sparkSession.range(digests).select(drawn.alias("value"), F.lit(True).alias("is_random"))
+    random = docs.sparkSession.range(digests).select(drawn.alias("value"), F.lit(True).alias("is_random"), F.lit(1).alias("n"))
     return ordinary.unionByName(random)
 
 
@@ -79,6 +90,37 @@ def _codes(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
 
+def _join_words(seen: dict[tuple[int, int], float]) -> dict[tuple[int, int], float]:
+    """Character pairs of names, dates and paths, from those of words with a space (0) on each side.
+
+    Plain prose holds few such strings, but they consist of its words: where a word
+    ends or begins, a sign or a number can stand.
+    """
+    joined = Counter({pair: n for pair, n in seen.items() if 0 not in pair})
+    signs = [ALPHABET.index(c) + 1 for c in JOINTS]
+    digits = [ALPHABET.index(c) + 1 for c in "0123456789"]
+    for (before, after), n in seen.items():
+        if (before == 0) != (after == 0):
+            for sign in signs:
+                joined[before or sign, after or sign] += n / len(signs)
+            for digit in digits:
+                joined[before or digit, after or digit] += NUMBERS * n / len(digits)
+    firsts = {after: n for (before, after), n in seen.items() if before == 0}
+    for (before, after), n in seen.items():
+        if before and after == 0:
+            for first, times in firsts.items():
+                capital = ALPHABET.index(ALPHABET[first - 1].upper()) + 1
+                joined[before, capital] += CAPITALS * n * times / sum(firsts.values())
+    numbers = NUMBERS * sum(firsts.values())
+    for digit in digits:
+        for sign in signs:
+            joined[sign, digit] += numbers / len(digits) / len(signs)
+            joined[digit, sign] += numbers / len(digits) / len(signs)
+        for other in digits:
+            joined[digit, other] += (DIGITS - 1) * numbers / len(digits) ** 2
+    return joined
+
+
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every character pair, random against ordinary.
 
@@ -86,19 +128,22 @@ def train_ratios(samples: DataFrame) -> list[float]:
     as the alphabet has pairs.  Pairs never seen count half.
     """
     width = len(ALPHABET) + 1
-    codes = samples.where(F.length("value") > 1).select("is_random", _codes(F.col("value")).alias("codes"))
+    codes = samples.where(F.length("value") > 1).select("is_random", "n", _codes(F.col("value")).alias("codes"))
     pairs = F.zip_with(
         F.slice("codes", F.lit(1), F.size("codes") - 1),
         F.slice("codes", F.lit(2), F.size("codes") - 1),
         lambda a, b: a * width + b,
     )
-    counted = codes.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count().collect()
-    seen = {(r["is_random"], r["pair"]): r["count"] for r in counted}
+    counted = codes.select("is_random", "n", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").agg(F.sum("n").alias("n"))
+    found: dict[bool, dict[tuple[int, int], float]] = {True: {}, False: {}}
+    for row in counted.collect():
+        found[row["is_random"]][divmod(row["pair"], width)] = row["n"]
+    found[False] = _join_words(found[False])
     logs = []
-    for kind in (True, False):
-        follows = [sum(seen.get((kind, before * width + c), 0) for before in range(width)) + 0.5 for c in range(width)]
+    for seen in (found[True], found[False]):
+        follows = [sum(seen.get((before, c), 0) for before in range(width)) + 0.5 for c in range(width)]
         usual = [n / sum(follows) for n in follows]
-        rows = [[seen.get((kind, before * width + c), 0) for c in range(width)] for before in range(width)]
+        rows = [[seen.get((before, c), 0) for c in range(width)] for before in range(width)]
         logs.append([math.log((n + BORROWED * u) / (sum(row) + BORROWED)) for row in rows for n, u in zip(row, usual)])
     return [random - ordinary for random, ordinary in zip(*logs)]
 

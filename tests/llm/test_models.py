@@ -129,6 +129,16 @@ def test_secrets_match_plain_patterns_and_random_strings_stand_out(spark, rng):
     assert len(flagged & set(range(50))) >= 48 and len(flagged - set(range(50))) <= 1
 
 
+def test_paths_dates_and_names_with_digits_are_no_secrets(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    ratios = secrets.train_ratios(secrets.labelled_strings(docs))
+    names = """path/to/some/directory/name /2024/01/15/some-article-title user_account_settings_v2 backup-2023-11-05-database
+        getUserAccountSettingsByName report_20240115_final_version3""".split()
+    drawn = "q7RzK0vXb2LmT9sYwE4h"  # made up for this test
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate([*names, drawn])), "doc_id bigint, text string"), ratios)
+    assert {r.doc_id for r in found.collect() if r.spans} == {len(names)}
+
+
 def test_top_k_matches_a_full_search(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CELL", (20, 60))
     draws = np.random.default_rng(5)
