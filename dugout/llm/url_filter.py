@@ -8,17 +8,15 @@ multinomial naive Bayes weighs the words of host and path.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.common import ascii_lower
+from dugout.llm.common import ascii_lower, cut_lineage
 
 #: Host, path and verdict of each rule.
 RULES = (
@@ -46,8 +44,6 @@ ORDINARY = """
     travel-tips lucky-dog mega-store royal-palace stars-planets serial-stories link-list click-here diy-tube win-prize-science
     now-and-then university-press science-journal history-archive art-gallery photo-album forum-help product-category article-index
 """.split()
-#: Words of the unigram model, the most frequent ones first.
-VOCABULARY = 50_000
 LONGEST_WORD = 24
 #: Occurrences assumed of a word that one kind of labelled name lacks.
 UNSEEN = 0.1
@@ -56,10 +52,15 @@ UNWANTED_SHARE = 0.1
 
 
 class UrlModel(NamedTuple):
-    """Log-probability of each known word, and how much each speaks for an unwanted site."""
+    """Log-probabilities of words, and how much each labelled one speaks for an unwanted site.
+
+    ``words`` has the words in labelled names, and under ``""`` the base for unknown
+    ones.  ``titles`` is a table ``word, chance`` of all words in titles.
+    """
 
     words: dict[str, float]
     weights: dict[str, float]
+    titles: DataFrame
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -107,36 +108,62 @@ def train_urls(
     The words in labelled names are known however rare they are in titles.
     """
     title = ascii_lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1))
-    counted = (
+    counted = cut_lineage(
         pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(?<!\pL)[a-z]{2,24}(?!\pL)"), F.lit(0))).alias("word"))
-        .groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
+        .groupBy("word").count()
     )
     labelled = [Counter(word for name in names for word in name.split("-")) for names in (unwanted, ordinary)]
-    counts = Counter({row["word"]: row["count"] for row in counted})
-    total = sum(counts.values()) + 1
-    for word in labelled[0] | labelled[1]:
-        counts[word] = max(counts[word], total / 10_000)
+    total = (counted.agg(F.sum("count")).first()[0] or 0) + 1
+    seen = counted.where(F.col("word").isin(*(labelled[0] | labelled[1]))).collect()
+    counts = {word: total / 10_000 for word in labelled[0] | labelled[1]}
+    for row in seen:
+        counts[row["word"]] = max(counts[row["word"]], row["count"])
     words = {word: math.log(n / total) for word, n in counts.items()} | {"": -math.log(total)}
     known = set(labelled[0] | labelled[1])
     sizes = [sum(c.values()) + UNSEEN * len(known) for c in labelled]
     logs = [{w: math.log((c[w] + UNSEEN) / size) for w in known} for c, size in zip(labelled, sizes)]
     weights = {w: logs[0][w] - logs[1][w] for w in known}
-    return UrlModel(words, weights)
+    return UrlModel(words, weights, counted.select("word", F.log(F.col("count") / total).alias("chance")))
 
 
-def unwanted_odds(model: UrlModel, host: Column, path: Column) -> Column:
-    """Log odds that an address is unwanted; words outside the labelled names don't count."""
-    prior = math.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE))
+def name_weights(model: UrlModel, names: DataFrame) -> DataFrame:
+    """``name, weight`` of each different ``name``: how much its words speak for an unwanted site.
+
+    Each name is split with the chances of all title words that occur in it.
+    """
+    names = names.distinct()
+    starts = names.where(F.length("name") > 1).select("name", F.explode(F.sequence(F.lit(1), F.length("name") - 1)).alias("start"))
+    longest = F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)
+    parts = starts.select("name", "start", F.explode(F.sequence(F.lit(2), longest)).alias("size"))
+    words = parts.select("name", F.substring("name", F.col("start"), F.col("size")).alias("word"))
+    found = words.join(model.titles, "word").select("name", "word", "chance")
+    known = found.unionByName(names, allowMissingColumns=True).groupBy("name").agg(
+        F.collect_set(F.when(F.col("word").isNotNull(), F.struct("word", "chance"))).alias("known")
+    )
+    labelled, weights = model.words, model.weights
 
     @F.pandas_udf("double")
-    def score(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        weigh = cache(lambda name: sum(model.weights.get(word, 0.0) for word in segment(name, model.words)))
-        for hosts, paths in parts:
-            names = (re.findall("[a-z]+", f"{h}/{p.lower()}") for h, p in zip(hosts, paths))
-            yield pd.Series([prior + sum(map(weigh, found)) for found in names], dtype="float64")
-            weigh.cache_clear()
+    def weigh(names: pd.Series, words: pd.Series, chances: pd.Series) -> pd.Series:
+        split = (segment(name, dict(zip(w, c)) | labelled) for name, w, c in zip(names, words, chances))
+        return pd.Series([sum(weights.get(word, 0.0) for word in found) for found in split], dtype="float64")
 
-    return score(host, path)
+    return known.select("name", weigh("name", "known.word", "known.chance").alias("weight"))
+
+
+def unwanted_odds(model: UrlModel, parts: DataFrame) -> DataFrame:
+    """``parts`` (with ``host`` and ``path``) and the log odds that each address is unwanted.
+
+    Words outside the labelled names don't count, so only names that contain a
+    labelled word are split.
+    """
+    prior = math.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE))
+    rows = cut_lineage(parts.withColumn("_row", F.monotonically_increasing_id()))
+    letters = F.regexp_extract_all(F.concat_ws("/", "host", ascii_lower(F.col("path"))), F.lit("[a-z]+"), F.lit(0))
+    names = rows.select("_row", F.explode(letters).alias("name")).where(F.col("name").rlike("|".join(sorted(model.weights))))
+    weighed = names.join(name_weights(model, names.select("name")).where("weight != 0"), "name")
+    sums = weighed.groupBy("_row").agg(F.sum("weight").alias("_sum"))
+    odds = F.lit(prior) + F.coalesce("_sum", F.lit(0.0))
+    return rows.join(sums, "_row", "left").withColumn("unwanted_odds", odds).drop("_row", "_sum")
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -149,7 +176,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Iterable[tuple[str, str
     host, path = split_url(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    scored = ruled.withColumn("unwanted_odds", unwanted_odds(model, F.col("host"), F.col("path")))
+    scored = unwanted_odds(model, ruled)
     guess = F.when(F.col("unwanted_odds") > 0, "block").otherwise("allow")
     return scored.select(
         "page_id", "host", "path", "_rule.rule", F.coalesce("_rule.verdict", guess).alias("verdict"), "unwanted_odds"

@@ -183,6 +183,16 @@ def test_url_rules_and_words(spark):
     assert url_filter.judge_urls(pages.limit(0), model).count() == 0
 
 
+def test_rare_title_words_keep_names_whole(spark):
+    letters = "bcdfghjklmnpqrtv"
+    common = [a + b + c + d for a in letters for b in letters for c in letters for d in letters]
+    titles = [" ".join(common[n::100]) for n in range(100)] * 2 + ["middle"] * 9 + ["Middlesex"]
+    rows = [(n, "http://middlesex.org/", f"<title>{title}</title>") for n, title in enumerate(titles)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = url_filter.judge_urls(pages, url_filter.train_urls(pages)).collect()
+    assert len(found) == len(rows) and {r.verdict for r in found} == {"allow"}
+
+
 def test_url_words_learned_from_half_of_the_names_judge_the_other_half(spark):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     bad, good = url_filter.UNWANTED, url_filter.ORDINARY
