@@ -12,9 +12,13 @@ import datetime as dt
 import hashlib
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from typing import TypeVar
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,6 +30,13 @@ from dugout.schemas import RAW_FEED_SCHEMA
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
+FAULTS = (PySparkException, Py4JJavaError)
+#: What errors say when a file's content is at fault, and when storage or memory is.
+CORRUPT = (
+    r"is not a Parquet file|ParquetDecodingException|can not read class org\.apache\.parquet|ChecksumException"
+    r"|FAILED_TO_UNCOMPRESS|EOFException|ZipException"
+)
+STORAGE = r"(?i)timeout|timed out|connection re|no space left|OutOfMemoryError"
 
 
 def conform_raw_feed(df: DataFrame) -> DataFrame:
@@ -45,17 +56,15 @@ ARCHIVE_NULL = "\u0000"
 
 
 def read_raw_feed(
-    spark: SparkSession, path: str, fmt: str = "parquet", null_value: str | None = None, skip_corrupt: bool = False
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", null_value: str | None = None
 ) -> DataFrame:
     """All landed feed rows under ``path`` with the declared schema, untouched.
 
-    ``skip_corrupt`` leaves out files that can't be read instead of failing.
-
     CSV files are read as text with a header and cast by column name (an
     explicit CSV schema would bind by position).
     """
     if fmt == "csv":
-        reader = spark.read.option("ignoreCorruptFiles", skip_corrupt)
+        reader = spark.read
         if null_value is not None:
             reader = reader.option("nullValue", null_value)
         raw = (
@@ -67,7 +76,7 @@ def read_raw_feed(
             .csv(path)
         )
         return conform_raw_feed(raw)
-    return spark.read.schema(RAW_FEED_SCHEMA).option("ignoreCorruptFiles", skip_corrupt).parquet(path)
+    return spark.read.schema(RAW_FEED_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
 
 
 def in_date_range(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -164,9 +173,10 @@ def backfill_pitch_feed(
     reads the wave's dates (text bounds let Parquet skip unrelated row
     groups) and writes them partitioned by chunk.  After a wave commits,
     a small marker per chunk records it complete.  If a wave fails, it is
-    tried once more without the files that Spark finds corrupt, with a
-    warning, so a bad file costs only its own rows; any other fault fails
-    again and ends the job.  A rerun with the same arguments skips chunks
+    tried once more as it is.  If it fails again, every file is read by itself,
+    and those whose content is corrupt are left out, with a warning, so a bad
+    file costs only its own rows; any other fault ends the job, and the wave's
+    chunks stay open.  A rerun with the same arguments skips chunks
     already marked complete, so an interrupted backfill resumes where it
     stopped and ends with the same rows as an uninterrupted one.  Returns
     every row landed for the range (possibly none).
@@ -175,11 +185,10 @@ def backfill_pitch_feed(
     parseable game date, found by one aggregate over the scan.
     """
     feed = read_raw_feed(spark, path, fmt)
-    readable = read_raw_feed(spark, path, fmt, skip_corrupt=True)
     if start is None or end is None:
         d = date_from_text("game_date")
         bounds = [F.min(d), F.max(d)]
-        lo, hi = _or_readable(lambda rows: rows.select(*bounds).first(), feed, readable, "the feed's date range")
+        lo, hi = _or_readable(lambda rows: rows.select(*bounds).first(), feed, fmt, "the feed's date range")
         if lo is None:
             return spark.createDataFrame([], RAW_FEED_SCHEMA)
         start = start or lo.isoformat()
@@ -191,7 +200,7 @@ def backfill_pitch_feed(
     for i in range(0, len(pending), chunks_per_job):
         wave = pending[i : i + chunks_per_job]
         landed = _or_readable(
-            lambda rows: _write_chunks(rows, target, wave, first, chunk_days), feed, readable, f"{wave[0][0]}..{wave[-1][1]}"
+            lambda rows: _write_chunks(rows, target, wave, first, chunk_days), feed, fmt, f"{wave[0][0]}..{wave[-1][1]}"
         )
         for c in wave:
             fs.write_text(_marker(target, c), json.dumps({"start": c[0].isoformat(), "end": c[1].isoformat(), "path": landed[c]}))
@@ -207,13 +216,39 @@ def backfill_pitch_feed(
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(*paths)
 
 
-def _or_readable(action: Callable[[DataFrame], T], feed: DataFrame, readable: DataFrame, what: str) -> T:
-    """``action`` on the feed or, should it fail, on the files that aren't corrupt."""
+def _or_readable(action: Callable[[DataFrame], T], feed: DataFrame, fmt: str, what: str) -> T:
+    """``action`` on the feed or, should it fail twice, on the files that aren't corrupt."""
+    try:
+        return action(feed)
+    except FAULTS as fault:
+        log.warning("backfill: reading %s failed; trying again: %s", what, fault)
     try:
         return action(feed)
-    except (PySparkException, Py4JJavaError) as fault:
-        log.warning("backfill: reading %s failed; trying again without corrupt files: %s", what, fault)
-        return action(readable)
+    except FAULTS:
+        files = [unquote(f) for f in feed.inputFiles()]
+        with ThreadPoolExecutor(8) as pool:
+            corrupt = set(compress(files, pool.map(lambda f: _is_corrupt(feed.sparkSession, f, fmt), files)))
+        if not corrupt:
+            raise
+    log.warning("backfill: reading %s without corrupt files: %s", what, sorted(corrupt))
+    sound = [f for f in files if f not in corrupt]
+    return action(read_raw_feed(feed.sparkSession, sound, fmt) if sound else feed.sparkSession.createDataFrame([], RAW_FEED_SCHEMA))
+
+
+def _is_corrupt(spark: SparkSession, file: str, fmt: str) -> bool:
+    """Whether reading the whole file fails because of its content; any other fault is raised."""
+    try:
+        read_raw_feed(spark, file, fmt).write.format("noop").mode("overwrite").save()
+        return False
+    except FAULTS as fault:
+        cause = fault.java_exception if isinstance(fault, Py4JJavaError) else getattr(fault, "_origin", None)
+        told = [str(fault)]
+        while cause is not None:
+            told.append(cause.toString())
+            cause = cause.getCause()
+        if re.search(CORRUPT, "\n".join(told)) and not re.search(STORAGE, "\n".join(told)):
+            return True
+        raise
 
 
 def files_digest(spark: SparkSession, path: str) -> str:

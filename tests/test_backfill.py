@@ -57,6 +57,16 @@ def test_corrupt_file_costs_only_its_own_rows(spark, data_root, tmp_path):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_sound_files_are_never_skipped(spark, data_root, tmp_path):
+    source = tmp_path / "pitch_feed.parquet"
+    feed_rows = spark.read.parquet(f"{data_root}/sf0.001/pitch_feed.parquet")
+    feed_rows.write.parquet(str(source))
+    feed_rows.withColumn("batter", feed_rows.batter.cast("string")).write.mode("append").parquet(str(source))
+    with pytest.raises(Exception):
+        backfill_pitch_feed(spark, str(source), f"{tmp_path}/target", "2023-04-01", "2023-09-30")
+    assert not (tmp_path / "target" / "_done").exists()
+
+
 def test_write_faults_fail_the_job(spark, data_root, tmp_path):
     (tmp_path / "taken").write_text("a file where the target folder should be")
     with pytest.raises(Exception):
