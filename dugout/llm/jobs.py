@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.llm import (
+    filter_audit,
     language,
     line_dedup,
     mixing,
@@ -18,9 +19,12 @@ from dugout.llm import (
     quality,
     secrets,
     sharding,
+    token_alignment,
+    token_counts,
     top_k,
     url_filter,
 )
+from dugout.llm.tokens import tokenizer_file
 from dugout.sources.tables import read_table
 
 
@@ -110,3 +114,19 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page's address is allowed or blocked, and the rule that says so."""
     pages = read_table(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, url_filter.train_urls(pages))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from every source, step by step, in each of their 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds 1024."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
