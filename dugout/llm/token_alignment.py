@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ from dugout.llm.common import cut_lineage
 from dugout.llm.tokens import WHITE, byte_level_tokens
 
 #: Words, repeats included, after which a chunk of documents is complete.
-WORDS_PER_CHUNK = 2_000_000
+WORDS_PER_CHUNK = 500_000
+#: Distinct words encoded in one call, whose results take far more memory than their ids.
+WORDS_PER_CALL = 2000
 #: How B writes a space in its pieces.
 SPACE = "\u2581"
 WORD_START = re.compile(f"(?<=[^{WHITE}])(?= )")
@@ -56,6 +59,9 @@ class Tokenizers:
         self.b_bytes = [
             bytes([int(p[1:-1], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        #: Each id as text before a comma, a bar and a semicolon.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(pieces))) for mark in ",|;"]
         self._space = self._b.piece_to_id(SPACE)
         #: Whether no piece of B goes on with a space after anything else.
         self.cuts = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
@@ -64,11 +70,20 @@ class Tokenizers:
         """The text with a space before it, in pieces that both tokenizers encode separately."""
         return WORD_START.split(f" {text}") if self.cuts else [f" {text}"]
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self._a.encode_batch(words, add_special_tokens=False)]
-        # B puts a space before each text itself, but leaves an empty one empty.
-        b = self._b.encode([w[1:] for w in words], num_threads=1)
-        return a, [ids or [self._space] for ids in b]
+    def encode(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """The ids of all words in a row, and how many each word has, for A and for B."""
+        a, b = [], []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            part = words[at : at + WORDS_PER_CALL]
+            a.append(_flat([e.ids for e in self._a.encode_batch_fast(part, add_special_tokens=False)]))
+            # B puts a space before each text itself, but leaves an empty one empty.
+            b.append(_flat([ids or [self._space] for ids in self._b.encode([w[1:] for w in part], num_threads=1)]))
+        return tuple(tuple(map(np.concatenate, zip(*side))) for side in (a, b))
+
+
+def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.fromiter(chain.from_iterable(rows), np.int64, counts.sum()), counts
 
 
 @lru_cache(maxsize=1)
@@ -107,50 +122,57 @@ def _spread(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(owner)) - np.repeat(_starts(counts)[:-1], counts) + starts[rows][owner], owner
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct numbers in ascending order; quick where runs are sorted already."""
+    values = np.sort(values, kind="stable")
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 class AlignedWords:
     """Figures, written groups and linked id pairs of each of some distinct words."""
 
     def __init__(self, words: list[str], tokenizers: Tokenizers):
-        a, b = tokenizers.encode(words)
-        a_text, b_text = tokenizers.a_bytes.__getitem__, tokenizers.b_bytes.__getitem__
-        raw = [w.encode() for w in words]
+        (a_ids, a_counts), (b_ids, b_counts) = tokenizers.encode(words)
         #: Whether the tokens of both tokenizers give the word back.
-        self.sound = np.array(
-            [b"".join(map(a_text, x)) == w == b"".join(map(b_text, y)) for w, x, y in zip(raw, a, b)], bool
-        )
-        a, b = ([ids if ok else [] for ids, ok in zip(side, self.sound)] for side in (a, b))
-        a_counts, b_counts = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-        a_ids, b_ids = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
-        a_ends, b_ends = (
-            np.cumsum(np.array([len(t) for t in table], np.int64)[ids])
-            for table, ids in ((tokenizers.a_bytes, a_ids), (tokenizers.b_bytes, b_ids))
-        )
+        self.sound = _give_back(words, a_ids, a_counts, tokenizers.a_bytes, tokenizers.a_sizes)
+        self.sound &= _give_back(words, b_ids, b_counts, tokenizers.b_bytes, tokenizers.b_sizes)
+        a_ids, b_ids = a_ids[np.repeat(self.sound, a_counts)], b_ids[np.repeat(self.sound, b_counts)]
+        a_counts, b_counts = a_counts * self.sound, b_counts * self.sound
+        a_ends, b_ends = np.cumsum(tokenizers.a_sizes[a_ids]), np.cumsum(tokenizers.b_sizes[b_ids])
         a_last, b_last = last_of_group(a_ends, b_ends)
         word_of_a = np.repeat(np.arange(len(words)), a_counts)
 
         # Each stretch between two ends lies in one token of A and one of B, which overlap there alone.
-        stretches = np.union1d(a_ends, b_ends)
+        stretches = _distinct(np.concatenate([a_ends, b_ends]))
         over_a = np.searchsorted(a_ends, stretches)
         n_links = np.bincount(word_of_a[over_a], minlength=len(words))
-        n_groups = np.bincount(word_of_a[np.unique(a_last)], minlength=len(words))
+        n_groups = np.bincount(word_of_a[_distinct(a_last)], minlength=len(words))
         self.figures = np.stack([a_counts, b_counts, n_groups, n_links])
         linked = a_ids[over_a] << 32 | b_ids[np.searchsorted(b_ends, stretches)]
         #: Distinct id pairs, A's in the upper 32 bits, and the place there of each word's links.
-        self.pairs, self.links = np.unique(linked, return_inverse=True)
+        self.pairs = _distinct(linked)
+        self.links = np.searchsorted(self.pairs, linked)
         self.link_starts = _starts(n_links)
-        self.written = self._write(a_ids, b_ids, a_last, b_last, _starts(a_counts + b_counts))
-
-    @staticmethod
-    def _write(a_ids, b_ids, a_last, b_last, starts) -> list[str]:
-        """Each word's groups as ``a1,a2|b1;``, closed by a semicolon."""
-        side = np.repeat([0, 1], [len(a_ids), len(b_ids)])
-        group = np.concatenate([a_last, b_last])
-        order = np.lexsort((side, group))
+
+        # Each word's groups as "a1,a2|b1;", closed by a semicolon.
+        side, group = np.repeat([0, 1], [len(a_ids), len(b_ids)]), np.concatenate([a_last, b_last])
+        order = np.argsort(2 * group + side, kind="stable")
         ids, side, group = np.concatenate([a_ids, b_ids])[order], side[order], group[order]
-        new_group, new_side = np.diff(group, append=-1) != 0, np.diff(side, append=-1) != 0
-        ends = np.where(new_group, 2, np.where(new_side, 1, 0))
-        parts = [f"{i}{',|;'[e]}" for i, e in zip(ids.tolist(), ends.tolist())]
-        return ["".join(parts[x:y]) for x, y in zip(starts[:-1].tolist(), starts[1:].tolist())]
+        mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=-1) != 0)
+        parts = list(map(tokenizers.written.__getitem__, (3 * ids + mark).tolist()))
+        starts = _starts(a_counts + b_counts).tolist()
+        self.written = ["".join(parts[x:y]) for x, y in zip(starts, starts[1:])]
+
+
+def _give_back(words: list[str], ids: np.ndarray, counts: np.ndarray, tokens: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Whether the bytes of each word's tokens are those of the word."""
+    raw = [w.encode() for w in words]
+    lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+    fits = _sums(sizes[ids], _starts(counts)) == lengths
+    told = np.frombuffer(b"".join(map(tokens.__getitem__, ids[np.repeat(fits, counts)].tolist())), np.uint8)
+    real = np.frombuffer(b"".join(w for w, same in zip(raw, fits) if same), np.uint8)
+    fits[fits] = _sums(told != real, _starts(lengths[fits])) == 0
+    return fits
 
 
 def align_chunk(doc_ids: list, texts: list[np.ndarray], words: list[str], tokenizers: Tokenizers) -> dict:
@@ -162,9 +184,9 @@ def align_chunk(doc_ids: list, texts: list[np.ndarray], words: list[str], tokeni
     digests = [sha256("".join(map(written, t.tolist())).encode()[:-1]).hexdigest() if len(t) else "" for t in texts]
     # Each word once for every document, then each of their pairs once.
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
-    once = np.unique(owner * len(words) + used)
+    once = _distinct(owner * len(words) + used)
     places, entry = _spread(once % max(1, len(words)), aligned.link_starts)
-    held = np.unique(once[entry] // max(1, len(words)) * len(aligned.pairs) + aligned.links[places])
+    held = _distinct(once[entry] // max(1, len(words)) * len(aligned.pairs) + aligned.links[places])
     holders = np.bincount(held % max(1, len(aligned.pairs)), minlength=len(aligned.pairs))
     kept = [starts, used, aligned.link_starts, aligned.links]
     return {
