@@ -17,7 +17,7 @@ from dugout.operators.keys import assign_surrogate_keys as _assign_surrogate_key
 from dugout.operators.plate_appearances import derive_at_bats as _derive_at_bats
 from dugout.operators.plate_appearances import derive_pa_runs as _derive_pa_runs
 from dugout.operators import quality
-from dugout.plans import batting, feed_health, pitching, runs, situational, standings, trends
+from dugout.plans import adjusted, batting, feed_health, hit_model, pitching, runs, situational, standings, strategy, trends
 from dugout.plans import loading
 from dugout.schemas import PITCH_COLUMNS
 from dugout.sources import feed as _feed
@@ -207,6 +207,35 @@ def event_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.event_run_values(_derive_pa_runs(pitches, keep_start_score=True), pitches)
 
 
+def strategy_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run values of bunts, steals and intentional walks in every base-out state."""
+    pitches = _pitches(spark, data_dir, POST_SCORES)
+    return strategy.strategy_run_values(_derive_pa_runs(pitches, keep_start_score=True), pitches)
+
+
+def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batter added to their team's chances of winning."""
+    pitches = _pitches(spark, data_dir, POST_SCORES)
+    return strategy.win_probability_added(_derive_at_bats(pitches), feed_health.derive_games_from_feed(pitches))
+
+
+def underperforming_lineup_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's batting-order slots against the league's."""
+    pitches = _pitches(spark, data_dir, POST_SCORES)
+    pas = _derive_pa_runs(pitches, keep_start_score=True)
+    return strategy.underperforming_lineup_slots(pas, pitches, read_table(spark, data_dir, "lineups"))
+
+
+def opponent_adjusted_woba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted on-base averages corrected for the opponents faced."""
+    return adjusted.opponent_adjusted_woba(_at_bats(spark, data_dir))
+
+
+def hit_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit probability of the latest season's batted balls, learnt from earlier seasons."""
+    return hit_model.hit_probability_model(loading.latest_deliveries(loading.keyed_pitches(_raw(spark, data_dir))))
+
+
 # --- feed health --------------------------------------------------------------------
 
 

@@ -8,7 +8,8 @@ integer arithmetic -- ``(2000*n + d) // (2*d) / 1000`` rounds ``n/d`` half
 away from zero -- so both engines must agree to the last digit.
 
 Every query is prefixed with the shared cleaning and plate-appearance
-CTEs (``clean_pitches``, ``pa_runs``, ``at_bats``); a file that starts
+CTEs (``clean_pitches``, ``pa_runs``, ``at_bats``, ``state_values``,
+``run_values``); a file that starts
 with its own ``WITH`` continues that list.
 """
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ["_clean_pitches.sql", "_plate_appearances.sql"]
+_SHARED = ["_clean_pitches.sql", "_plate_appearances.sql", "_run_values.sql"]
 
 
 def _read(name: str) -> str:

@@ -113,20 +113,23 @@ def re24_matrix(pa_runs: DataFrame, pitches: DataFrame) -> DataFrame:
     ).orderBy("outs", "base_state")
 
 
-def event_run_values(pa_runs: DataFrame, pitches: DataFrame) -> DataFrame:
-    """Average run value of each result: end state value - start state value + runs.
+def state_values(pas: DataFrame) -> DataFrame:
+    """``base_state, outs, start_value``: unrounded run expectancy of at most 24 base-out states."""
+    count = F.col("_n").cast("decimal(20,0)")
+    value = F.col("_sum").cast("decimal(20,0)") / F.when(count != 0, count)
+    return _state_means(pas).select("base_state", "outs", value.alias("start_value"))
+
+
+def pa_run_values(pa_runs: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Plate appearances with valid outs and a known half, with ``run_value``: end
+    state value - start state value + runs.
 
     The start value is the unrounded run expectancy of the plate
     appearance's base-out state; the end value is that of the next plate
     appearance in the same half-inning, or 0 after the last one.
     """
     pas = runs_to_end_of_inning(pa_runs, pitches)
-    means = _state_means(pas).select(
-        "base_state",
-        "outs",
-        (F.col("_sum").cast("decimal(20,0)") / F.when(F.col("_n") != 0, F.col("_n").cast("decimal(20,0)")))
-        .alias("start_value"),
-    )
+    means = state_values(pas)
     # At most 24 rows (8 base states x 3 out counts): a bounded broadcast.
     valued = pas.join(
         F.broadcast(means),
@@ -137,9 +140,13 @@ def event_run_values(pa_runs: DataFrame, pitches: DataFrame) -> DataFrame:
     nxt = F.lead("start_value").over(half)
     has_next = F.lead(F.lit(1)).over(half).isNotNull() & F.col("inning").isNotNull()
     end_value = F.when(has_next, nxt).otherwise(F.lit(0).cast("decimal(38,18)"))
-    run_value = end_value - F.col("start_value") + F.col("runs_scored")
+    return valued.withColumn("run_value", end_value - F.col("start_value") + F.col("runs_scored"))
+
+
+def event_run_values(pa_runs: DataFrame, pitches: DataFrame) -> DataFrame:
+    """Average run value of each plate-appearance result."""
     return (
-        valued.withColumn("run_value", run_value)
+        pa_run_values(pa_runs, pitches)
         .groupBy("result")
         .agg(
             F.count(F.lit(1)).alias("plate_appearances"),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.parsing import date_from_text
 from dugout.schemas import RAW_FEED_SCHEMA
+from dugout.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -194,7 +195,7 @@ def backfill_pitch_feed(
         start = start or lo.isoformat()
         end = end or hi.isoformat()
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    fs = _FileSystem(spark, target)
+    fs = FileSystem(spark, target)
     chunks = date_chunks(first, last, chunk_days)
     pending = [c for c in chunks if not fs.exists(_marker(target, c))]
     for i in range(0, len(pending), chunks_per_job):
@@ -253,7 +254,7 @@ def _is_corrupt(spark: SparkSession, file: str, fmt: str) -> bool:
 
 def files_digest(spark: SparkSession, path: str) -> str:
     """Short name for the state of the files under ``path``: their names, sizes and times."""
-    return hashlib.sha256("\n".join(_FileSystem(spark, path).files(path)).encode()).hexdigest()[:24]
+    return hashlib.sha256("\n".join(FileSystem(spark, path).files(path)).encode()).hexdigest()[:24]
 
 
 def _chunk_name(c: tuple[dt.date, dt.date]) -> str:
@@ -276,46 +277,3 @@ def _write_chunks(feed: DataFrame, target: str, wave, first: dt.date, chunk_days
     rows = in_date_range(feed, lo, hi).withColumn("_chunk", F.date_format(chunk_start, "yyyy-MM-dd"))
     rows.write.mode("errorifexists").partitionBy("_chunk").parquet(attempt)
     return {c: f"{attempt}/_chunk={c[0].isoformat()}" for c in wave}
-
-
-class _FileSystem:
-    """Small helper over Hadoop's FileSystem for marker files (works on any
-    Hadoop-compatible store the cluster uses)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(conf)
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self._path(p)))
-
-    def files(self, p: str) -> list[str]:
-        """Path, size and modification time of each file under ``p``, sorted."""
-        listing, found = self._fs.listFiles(self._path(p), True), []
-        while listing.hasNext():
-            f = listing.next()
-            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-        return sorted(found)
-
-    def write_text(self, p: str, text: str) -> None:
-        tmp = f"{p}.tmp-{uuid.uuid4().hex}"
-        out = self._fs.create(self._path(tmp), True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        self._fs.rename(self._path(tmp), self._path(p))
-
-    def read_text(self, p: str) -> str:
-        stream = self._fs.open(self._path(p))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)

@@ -63,6 +63,13 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/dugout/{job}/{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared folder and go on from there, so that a lost
+    executor costs a reread and no recomputation."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def load_table(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write rows by column name: ``append`` (the default), ``overwrite`` or ``errorifexists``."""
     if mode not in ("append", "overwrite", "errorifexists"):
