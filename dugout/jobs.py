@@ -9,6 +9,8 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from dugout.plans import adjusted, batting, feed_health, hit_model, pitching, ru
 from dugout.plans import loading
 from dugout.schemas import PITCH_COLUMNS
 from dugout.sources import feed as _feed
+from dugout.sources.lasting import LastingTables
 from dugout.sources.tables import (
     DIMENSIONS,
     new_run_root,
@@ -40,6 +43,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pitch_feed")
 
 
+def _lasting_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """The folder in which ``job`` keeps its tables for the feed in ``data_dir`` between calls."""
+    return f"{shared_root(spark)}/dugout/{job}/{hashlib.sha256(data_dir.encode()).hexdigest()[:24]}"
+
+
 def _pitches(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
     return _clean(_raw(spark, data_dir), extra=extra)
 
@@ -350,7 +358,7 @@ def write_pitches_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five core reports as tables; return their row counts."""
-    root = new_run_root(spark, "refresh_reports")
+    root = _lasting_root(spark, data_dir, "refresh_reports")
     return loading.refresh_reports(spark, _raw(spark, data_dir), root)
 
 
@@ -364,51 +372,64 @@ def load_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into pitches_current one landing year at a time; return the table."""
-    root = new_run_root(spark, "upsert_pitches")
-    target = f"{root}/pitches_current"
+    tables = LastingTables(spark, new_run_root(spark, "upsert_pitches"))
     raw = _raw(spark, data_dir)
     years = [r[0] for r in raw.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
         batch = raw.where(F.year("landed_at") == y) if y is not None else raw.where(F.col("landed_at").isNull())
-        loading.upsert_pitches(spark, batch, target)
-    return loading.read_current_pitches(spark, target)
+        loading.upsert_pitches(tables, batch)
+    return tables.read("pitches_current")
 
 
 def merge_late_at_bats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build at_bats from rows landed by the cutoff, then merge the late rows in."""
-    root = new_run_root(spark, "merge_late_at_bats")
-    target = f"{root}/at_bats_merged"
+    tables = LastingTables(spark, new_run_root(spark, "merge_late_at_bats"))
     raw = _raw(spark, data_dir)
-    cutoff = F.lit(LATE_CUTOFF).cast("timestamp_ntz")
-    early = _clean(raw.where(F.col("landed_at") <= cutoff))
-    loading.build_at_bats(spark, early, target)
-    late = _clean(raw.where(~(F.col("landed_at") <= cutoff) | F.col("landed_at").isNull()))
-    loading.merge_at_bats(spark, _clean(raw), late, target)
-    return loading.read_at_bats(spark, target)
+    in_time = F.coalesce(F.col("landed_at") <= F.lit(LATE_CUTOFF).cast("timestamp_ntz"), F.lit(False))
+    early, late = _clean(raw.where(in_time)), _clean(raw.where(~in_time))
+    for history, landed in ((early, early), (_clean(raw), late)):
+        loading.merge_at_bats(tables, history, landed, "at_bats_merged")
+        tables.publish()
+    return tables.read("at_bats_merged")
+
+
+def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what has landed since the last call into this feed's lasting tables; return the log of all loads."""
+    return loading.nightly_load(LastingTables(spark, _lasting_root(spark, data_dir, "nightly_load")), _raw(spark, data_dir))
+
+
+def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six linked tables from all landed ones; return how many rows each took and turned away."""
+    # Read as landed: only then can the load tell an absent column from a NULL.
+    landed = {name: spark.read.parquet(table_path(data_dir, name)) for name in DIMENSIONS}
+    tables = LastingTables(spark, _lasting_root(spark, data_dir, "build_database"))
+    return loading.build_database(tables, landed, _raw(spark, data_dir))
 
 
 # --- streaming ------------------------------------------------------------------------
+#
+# Calling one of these again goes on where the last call stopped.
 
 
 def stream_ingest_pitch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_root(spark, "stream_ingest_pitch_feed")
+    root = _lasting_root(spark, data_dir, "stream_ingest_pitch_feed")
     feed_stream.stream_ingest(spark, table_path(data_dir, "pitch_feed"), f"{root}/pitches_stream", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/pitches_stream").select(*PITCH_COLUMNS)
 
 
 def stream_at_bats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_root(spark, "stream_at_bats_upsert")
+    root = _lasting_root(spark, data_dir, "stream_at_bats_upsert")
     feed_stream.stream_at_bats(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
     return feed_stream.read_at_bats_live(spark, root)
 
 
 def stream_batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_root(spark, "stream_batter_totals")
+    root = _lasting_root(spark, data_dir, "stream_batter_totals")
     feed_stream.stream_batter_totals(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
     return feed_stream.read_batter_totals(spark, root)
 
 
 def stream_live_game_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_run_root(spark, "stream_live_game_state")
+    root = _lasting_root(spark, data_dir, "stream_live_game_state")
     feed_stream.stream_game_state(spark, table_path(data_dir, "pitch_feed"), root, f"{root}/_checkpoint")
     return feed_stream.read_game_state(spark, root)

@@ -1,22 +1,25 @@
 """End-to-end loading jobs: ingest, report refresh, dimension loads and merges.
 
-Tables are Parquet folders under a caller-given root.  Fact tables that
-receive merges are partitioned by ``game_block`` (consecutive game ids), so
-a merge rewrites only the blocks its batch touches, through Spark's dynamic
-partition overwrite, and every other block is left as it is.  Merges are
+One-off loads write Parquet folders under a caller-given root.  Merges and
+repeated loads go to lasting tables (:mod:`dugout.sources.lasting`) in blocks of
+consecutive game ids: a merge rewrites only the blocks its batch touches, and
+becomes visible in one step or not at all.  Merges are
 idempotent: the merged state is a pure function of the rows seen, so
 re-running a batch (after a failure, or twice by mistake) changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators.clean import clean_pitches, require_feed_columns
+from dugout.operators.keys import at_bat_id
 from dugout.operators.plate_appearances import PA_KEYS, derive_at_bats, derive_pa_runs
 from dugout.operators.quality import domain_rules, not_null_rules, width_rules
 from dugout.plans import batting, pitching, runs, situational, trends
@@ -26,7 +29,8 @@ from dugout.schemas import (
     PITCH_COLUMNS,
 )
 from dugout.sources.feed import archive_raw_csv, read_pitch_feed
-from dugout.sources.tables import conform_schema, game_block, load_table, overwrite_blocks, path_exists, verify_load
+from dugout.sources.lasting import BLOCK, LastingTables, in_blocks, touched_blocks
+from dugout.sources.tables import DIMENSIONS, conform_schema, cut_lineage, load_table, verify_load
 
 POST_SCORES = ["post_home_score", "post_away_score"]
 
@@ -128,17 +132,24 @@ def validate_dimension(table: str, df: DataFrame, tables: Mapping[str, DataFrame
     )
     out = df.join(shared, df[key] == shared["_k"], "left").drop("_k")
     rules.append(F.when(F.col(key).isNull() | F.col("_shared").isNotNull(), F.lit(f"primary_key:{key}")))
-    fk_flags = []
-    for i, (child, col, parent, pcol) in enumerate(FOREIGN_KEYS):
-        if child != table or parent not in tables or col not in df.columns:
-            continue
+    links = [
+        (col, tables[parent].select(pcol))
+        for child, col, parent, pcol in FOREIGN_KEYS
+        if child == table and parent in tables and col in df.columns
+    ]
+    return _require_parents(out, links, rules).select(*df.columns, "failed_rules")
+
+
+def _require_parents(df: DataFrame, links: Sequence[tuple[str, DataFrame]], rules: Sequence[Column] = ()) -> DataFrame:
+    """Add ``failed_rules``: those of ``rules``, and the links whose non-NULL value its parent's keys lack."""
+    out, rules = df, list(rules)
+    for i, (col, parent) in enumerate(links):
         alias = f"_p{i}"
-        keys = tables[parent].select(F.col(pcol).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+        keys = parent.toDF(alias).where(F.col(alias).isNotNull()).distinct()
         out = out.join(keys, out[col] == keys[alias], "left")
-        fk_flags.append(F.when(F.col(col).isNotNull() & F.col(alias).isNull(), F.lit(f"fk:{col}")))
-    rules += fk_flags
-    failed = F.filter(F.array(*rules), lambda r: r.isNotNull())
-    return out.select(*df.columns, failed.alias("failed_rules"))
+        rules.append(F.when(F.col(col).isNotNull() & F.col(alias).isNull(), F.lit(f"fk:{col}")))
+    failed = F.filter(F.array(*rules), lambda r: r.isNotNull()).alias("failed_rules")
+    return out.select(*(df[c] for c in df.columns), failed)
 
 
 def load_dimension_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -200,66 +211,119 @@ def keyed_pitches(raw: DataFrame) -> DataFrame:
     )
 
 
-def upsert_pitches(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Merge one landed batch into the current-pitches table at ``target``.
+def upsert_pitches(tables: LastingTables, batch: DataFrame, name: str = "pitches_current") -> None:
+    """Merge one landed batch into the table of current pitches.
 
     Only the game blocks the batch touches are read and rewritten.
     """
-    incoming = keyed_pitches(batch).withColumn("game_block", game_block())
-    if path_exists(spark, target):
-        touched = incoming.select("game_block").distinct()
-        current = spark.read.parquet(target).join(touched, "game_block", "left_semi")
-        rows = current.unionByName(incoming)
-    else:
-        rows = incoming
-    merged = latest_deliveries(rows).withColumn("game_block", game_block())
-    overwrite_blocks(merged, target)
+    incoming = cut_lineage(in_blocks(keyed_pitches(batch)))
+    rows = incoming.drop(BLOCK)
+    if name in tables.names():
+        rows = tables.read(name, touched_blocks(incoming)).unionByName(rows)
+    tables.replace(name, in_blocks(latest_deliveries(rows)))
+    tables.publish()
 
 
-def read_current_pitches(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*PITCH_COLUMNS, "landed_at")
-
-
-def merge_at_bats(spark: SparkSession, history: DataFrame, late: DataFrame, target: str) -> None:
+def merge_at_bats(tables: LastingTables, history: DataFrame, late: DataFrame, name: str = "at_bats") -> tuple[DataFrame, DataFrame]:
     """Recompute only the plate appearances that ``late`` pitches touch and merge them.
 
-    ``history`` is every cleaned pitch known so far (old and new);
-    ``late`` the newly landed cleaned pitches.  Touched plate appearances
+    ``history`` is every cleaned pitch known so far (old and new), at least of
+    the touched games; ``late`` the newly landed cleaned pitches.  Touched plate appearances
     are recomputed from all of their pitches and replace their old rows;
-    new ones are inserted; untouched game blocks are not rewritten.
+    new ones are inserted; untouched game blocks are not rewritten.  Returns the touched ones as they
+    were and as they are now.  The caller publishes the change.
     """
-    touched = late.where(F.col("at_bat_number").isNotNull()).select(
-        F.col("game_id").cast("bigint").alias("game_id"),
-        F.col("at_bat_number").cast("bigint").alias("at_bat_number"),
-    ).distinct()
-    affected = history.join(
-        touched.select(F.col("game_id").cast("int").alias("game_id"),
-                       F.col("at_bat_number").cast("int").alias("at_bat_number")),
-        PA_KEYS,
-        "left_semi",
+    touched = cut_lineage(
+        in_blocks(late.where(F.col("at_bat_number").isNotNull()).select(*(F.col(k).cast("bigint") for k in PA_KEYS)).distinct())
     )
-    recomputed = derive_at_bats(affected).withColumn("game_block", game_block())
-    blocks = recomputed.select("game_block").distinct()
-    if path_exists(spark, target):
-        kept = (
-            spark.read.parquet(target)
-            .join(blocks, "game_block", "left_semi")
-            .join(touched, PA_KEYS, "left_anti")
-        )
-        merged = kept.unionByName(recomputed)
-    else:
-        merged = recomputed
-    overwrite_blocks(merged, target)
+    keys = touched.select(*PA_KEYS)
+    recomputed = derive_at_bats(history.join(keys, PA_KEYS, "left_semi"))
+    old = tables.read(name, touched_blocks(touched)) if name in tables.names() else recomputed.limit(0)
+    stored = tables.replace(name, in_blocks(old.join(keys, PA_KEYS, "left_anti").unionByName(recomputed)))
+    return old.join(keys, PA_KEYS, "left_semi"), stored.rows.join(keys, PA_KEYS, "left_semi")
+
+
+# ---------------------------------------------------------------------------
+# Lasting databases
+# ---------------------------------------------------------------------------
+
+LOAD_LOG = "landed_date date, rows_landed bigint, rows_loaded bigint, rows_rejected bigint, plate_appearances bigint"
 
 
-def build_at_bats(spark: SparkSession, pitches: DataFrame, target: str) -> None:
-    """(Re)build the partitioned at_bats table from cleaned pitches."""
-    derive_at_bats(pitches).withColumn("game_block", game_block()).write.mode("overwrite").partitionBy(
-        "game_block"
-    ).parquet(target)
+def nightly_load(tables: LastingTables, feed: DataFrame) -> DataFrame:
+    """Load what landed on dates not loaded yet; return the log of all loads.
+
+    The rows that landed on one calendar date are a batch.  New batches are cleaned and added to
+    ``pitches``, the plate appearances they touch are recomputed in ``at_bats``, and
+    ``load_log`` gets a row for each.  All three become visible in one step, so a run
+    that breaks off can be repeated, and one without new batches changes nothing.
+    """
+    landed = F.to_date("landed_at")
+    dates = feed.select(landed.alias("landed_date")).distinct()
+    if "load_log" in tables.names():
+        known = tables.read("load_log").select(F.col("landed_date").alias("known"))
+        dates = dates.join(known, F.col("landed_date").eqNullSafe(F.col("known")), "left_anti")
+    new = [r.landed_date for r in dates.collect()]  # as many as the calendar has days
+    if new:
+        timed = [d for d in new if d is not None]
+        fresh = landed.isin(timed) if timed else F.lit(False)
+        if timed:  # lets the scan skip files of other dates
+            fresh &= F.col("landed_at").between(F.lit(min(timed)).cast("timestamp_ntz"), F.lit(max(timed) + dt.timedelta(1)).cast("timestamp_ntz"))
+        batch = feed.where(fresh | F.col("landed_at").isNull() if None in new else fresh)
+        stored = tables.append("pitches", in_blocks(clean_pitches(batch)))
+        merge_at_bats(tables, tables.read("pitches", stored.blocks), stored.rows)
+        keyed = F.col("game_pk").isNotNull() & F.col("batter").isNotNull() & F.col("pitcher").isNotNull()
+        per_pa = batch.groupBy(landed.alias("landed_date"), "game_pk", "at_bat_number").agg(
+            F.count(F.lit(1)).alias("landed"), F.count_if(keyed).alias("loaded")
+        )
+        log = per_pa.groupBy("landed_date").agg(
+            F.sum("landed").alias("rows_landed"),
+            F.sum("loaded").alias("rows_loaded"),
+            F.sum(F.col("landed") - F.col("loaded")).alias("rows_rejected"),
+            F.count_if((F.col("loaded") > 0) & F.col("at_bat_number").isNotNull()).alias("plate_appearances"),
+        )
+        tables.append("load_log", log)
+        tables.publish()
+    if "load_log" in tables.names():
+        return tables.read("load_log")
+    return feed.sparkSession.createDataFrame([], LOAD_LOG)
 
 
-def read_at_bats(spark: SparkSession, target: str) -> DataFrame:
-    from dugout.schemas import AT_BAT_COLUMNS
+def build_database(tables: LastingTables, landed: Mapping[str, DataFrame], feed: DataFrame) -> DataFrame:
+    """Build the six linked tables, parents first, from the landed tables and the raw feed.
 
-    return spark.read.parquet(target).select(*AT_BAT_COLUMNS)
+    A row is loaded if it passes all rules of its table and every parent it names was itself
+    loaded; so a bad team takes its players and games with it, and these their lineups and plate
+    appearances.  The rest goes to ``rejected_<table>`` with its ``failed_rules``.  Omitted columns get
+    their defaults, and pitches the ``at_bat_id`` of their plate appearance.  All tables
+    replace earlier ones in one step.  Returns ``table_name, loaded, rejected``.
+    """
+    parents: dict[str, DataFrame] = {}
+
+    def keep(table: str, checked: DataFrame) -> None:
+        checked = cut_lineage(checked)
+        parents[table] = tables.replace(table, checked.where(F.size("failed_rules") == 0).drop("failed_rules")).rows
+        tables.replace(f"rejected_{table}", checked.where(F.size("failed_rules") > 0))
+
+    for table in DIMENSIONS:
+        keep(table, validate_dimension(table, conform_schema(landed[table], table), parents))
+    pitches = clean_pitches(feed)
+    players = parents["players"].select("player_id")
+    people = [("batter_id", players), ("pitcher_id", players)]
+    pas = conform_schema(derive_at_bats(pitches), "at_bats").withColumn("at_bat_id", at_bat_id())
+    keep("at_bats", _require_parents(pas, [("game_id", parents["games"].select("game_id")), *people]))
+    ids = parents["at_bats"].select(*PA_KEYS, "at_bat_id")
+    linked = conform_schema(pitches, "pitches").join(ids, PA_KEYS, "left").select(*PITCH_COLUMNS, "at_bat_id")
+    orphan = F.when(F.col("at_bat_number").isNotNull() & F.col("at_bat_id").isNull(), F.lit("fk:at_bat_id"))
+    keep("pitches", _require_parents(linked, people, [orphan]))
+    tables.publish()
+    counts = [
+        tables.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "rows")
+        for table in parents
+        for kind, name in (("loaded", table), ("rejected", f"rejected_{table}"))
+    ]
+    return (
+        reduce(DataFrame.unionAll, counts)
+        .groupBy("table_name")
+        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("rows"))).alias(kind) for kind in ("loaded", "rejected")))
+    )

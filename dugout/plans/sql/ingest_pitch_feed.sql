@@ -1,6 +1,4 @@
--- Row counts of the two loaded fact tables over rows with a parseable game date.
-SELECT 'pitches' AS table_name, count(*) AS row_count FROM clean_pitches WHERE game_date IS NOT NULL
+-- Row counts of the two loaded fact tables over the whole feed.
+SELECT 'pitches' AS table_name, count(*) AS row_count FROM clean_pitches
 UNION ALL
-SELECT 'at_bats', count(*) FROM (
-    SELECT DISTINCT game_id, at_bat_number FROM clean_pitches
-    WHERE game_date IS NOT NULL AND at_bat_number IS NOT NULL)
+SELECT 'at_bats', count(*) FROM at_bats

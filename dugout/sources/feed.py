@@ -14,8 +14,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import compress
 from typing import TypeVar
 from urllib.parse import unquote
@@ -24,13 +25,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dugout.functions.parsing import date_from_text
 from dugout.schemas import RAW_FEED_SCHEMA
 from dugout.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
-T = TypeVar("T")
+Result = TypeVar("Result")
 FAULTS = (PySparkException, Py4JJavaError)
 #: What errors say when a file's content is at fault, and when storage or memory is.
 CORRUPT = (
@@ -40,10 +42,10 @@ CORRUPT = (
 STORAGE = r"(?i)timeout|timed out|connection re|no space left|OutOfMemoryError"
 
 
-def conform_raw_feed(df: DataFrame) -> DataFrame:
+def conform_raw_feed(df: DataFrame, schema: T.StructType = RAW_FEED_SCHEMA) -> DataFrame:
     """Cast each declared feed column by name; declared columns that are absent become NULL."""
     cols = []
-    for f in RAW_FEED_SCHEMA.fields:
+    for f in schema.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
@@ -81,11 +83,13 @@ def read_raw_feed(
 
 
 def in_date_range(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Rows whose ``game_date`` text parses and lies in ``[start, end]``.
+    """Rows whose ``game_date`` text parses and lies in ``[start, end]``; all rows without either.
 
-    NULL or unparsable dates are excluded.  The comparison is on the parsed
+    With a start or an end, NULL or unparsable dates are excluded.  The comparison is on the parsed
     date, so a ``YYYY-MM-DD`` text compares as a date, never as a string.
     """
+    if start is None and end is None:
+        return df
     d = date_from_text("game_date")
     text = F.col("game_date")
     cond = d.isNotNull()
@@ -109,12 +113,20 @@ def read_pitch_feed(
     return in_date_range(read_raw_feed(spark, path, fmt), start, end)
 
 
-def union_feed_chunks(chunks: Iterable[DataFrame]) -> DataFrame | None:
-    """Concatenate feed chunks by column name, keeping duplicates; absent columns become NULL."""
-    out = None
-    for c in chunks:
-        out = c if out is None else out.unionByName(c, allowMissingColumns=True)
-    return out
+def union_feed_chunks(
+    spark: SparkSession, paths: Sequence[str], added: T.StructType | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Feed exports whose columns changed over time as one feed, repeats included.
+
+    Columns are matched by name; the result has all declared feed columns and
+    those ``added`` since, whatever the files hold, and a column that a file lacks is
+    NULL in its rows.  Parquet files are one scan however many there are.
+    """
+    schema = T.StructType(RAW_FEED_SCHEMA.fields + (added.fields if added else []))
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    chunks = [conform_raw_feed(spark.read.format(fmt).option("header", True).load(p), schema) for p in paths]
+    return reduce(DataFrame.unionAll, chunks, spark.createDataFrame([], schema))
 
 
 def archive_raw_csv(raw: DataFrame, path: str) -> None:
@@ -217,7 +229,7 @@ def backfill_pitch_feed(
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(*paths)
 
 
-def _or_readable(action: Callable[[DataFrame], T], feed: DataFrame, fmt: str, what: str) -> T:
+def _or_readable(action: Callable[[DataFrame], Result], feed: DataFrame, fmt: str, what: str) -> Result:
     """``action`` on the feed or, should it fail twice, on the files that aren't corrupt."""
     try:
         return action(feed)

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,13 @@ from dugout.sources.files import FileSystem
 BLOCK = "game_block"
 
 
+class Stored(NamedTuple):
+    """Rows as just written, and the blocks that hold them."""
+
+    rows: DataFrame
+    blocks: list[int]
+
+
 def touched_blocks(rows: DataFrame) -> list[int]:
     """The blocks that ``rows`` lie in: one number for each thousand games."""
     return [r[0] for r in rows.select(BLOCK).distinct().collect()]
@@ -56,15 +64,15 @@ class LastingTables:
         schema = StructType.fromJson(table["schema"])
         return self._spark.read.schema(schema).parquet(*folders) if folders else self._spark.createDataFrame([], schema)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, which is made if needed; returns them as stored."""
+    def append(self, name: str, rows: DataFrame) -> Stored:
+        """Add ``rows`` to the table, which is made if needed."""
         return self._store(name, rows, lambda old, new: old + new)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> Stored:
         """Put ``rows`` in place of all that the table holds in their blocks; without blocks, of all it holds."""
         return self._store(name, rows, lambda old, new: new)
 
-    def _store(self, name: str, rows: DataFrame, joined) -> DataFrame:
+    def _store(self, name: str, rows: DataFrame, joined: Callable[[list[str], list[str]], list[str]]) -> Stored:
         schema = StructType([f for f in rows.schema.fields if f.name != BLOCK])
         folder = f"{name}/{uuid.uuid4().hex}"
         if BLOCK in rows.columns:
@@ -78,7 +86,8 @@ class LastingTables:
         merged = old | {block: joined(old.get(block, []), new) for block, new in stored.items()}
         self._tables = self._tables | {name: {"schema": schema.jsonValue(), "folders": merged}}
         paths = [f"{self.root}/{f}" for new in stored.values() for f in new]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else self._spark.createDataFrame([], schema)
+        found = self._spark.read.schema(schema).parquet(*paths) if paths else self._spark.createDataFrame([], schema)
+        return Stored(found, [int(block) for block in stored if block])
 
     def done(self, job: str, step: int) -> bool:
         """Whether a published change already includes this step of a job that counts its steps."""

@@ -95,34 +95,6 @@ def verify_load(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def game_block(game_id="game_id", size: int = 1000):
-    """Partition column grouping consecutive game ids, so merges rewrite only the
-    blocks a batch touches."""
-    g = F.col(game_id) if isinstance(game_id, str) else game_id
-    return F.floor(g / F.lit(size)).cast("bigint")
-
-
-def overwrite_blocks(df: DataFrame, path: str, block_col: str = "game_block") -> None:
-    """Replace exactly the ``block_col`` partitions present in ``df``.
-
-    Dynamic partition overwrite: Spark stages the new files and swaps only
-    the touched partitions at commit, leaving every other partition as is.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(block_col)
-        .parquet(path)
-    )
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -3,9 +3,8 @@
 The landed feed folder is read as a file stream; Spark's checkpoint records
 which files each micro-batch consumed, so a restarted query resumes exactly
 where it stopped.  Sinks are either Spark's file sink (exactly-once through
-its own commit log) or ``foreachBatch`` writers that are idempotent per
-batch id: a replayed batch rewrites the same partitions with the same
-content.
+its own commit log) or lasting tables that remember the last micro-batch
+they include.
 
 * :func:`stream_ingest` appends cleaned pitches (file sink).
 * :func:`stream_at_bats` keeps the plate-appearance table current, late
@@ -29,7 +28,8 @@ from dugout.operators.clean import clean_pitches
 from dugout.plans.batting import batting_counts
 from dugout.plans.loading import merge_at_bats
 from dugout.schemas import AT_BAT_COLUMNS, PITCH_COLUMNS, RAW_FEED_SCHEMA
-from dugout.sources.tables import game_block, is_file, overwrite_blocks, path_exists
+from dugout.sources.lasting import BLOCK, LastingTables, in_blocks, touched_blocks
+from dugout.sources.tables import cut_lineage, is_file
 
 
 #: Landed files that one micro-batch takes, so that a backlog is worked off in steps.
@@ -73,45 +73,24 @@ def stream_ingest(spark: SparkSession, feed_path: str, target: str, checkpoint:
     _run(q)
 
 
-def _store_history(batch: DataFrame, history: str, batch_id: int) -> DataFrame:
-    """Append a batch's cleaned pitches to the pitch history, idempotently.
+def _each_batch(spark: SparkSession, rows: DataFrame, root: str, checkpoint: str, job: str, change, mode: str = "append") -> None:
+    """Apply ``change(tables, batch)`` to the lasting tables under ``root`` for each micro-batch.
 
-    History is partitioned by (game_block, batch_id); a replayed batch
-    overwrites exactly its own partitions.
+    The tables remember the last batch that they include, so one that is replayed after
+    a stop between publishing and Spark's own bookkeeping isn't applied twice.
     """
-    rows = batch.withColumns({"game_block": game_block(), "batch_id": F.lit(batch_id)})
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("game_block", "batch_id")
-        .parquet(history)
-    )
-    return rows
-
-
-def _history_for(spark: SparkSession, history: str, rows: DataFrame) -> DataFrame:
-    """History rows in the game blocks ``rows`` touch (partition-pruned)."""
-    blocks = rows.select("game_block").distinct()
-    return spark.read.parquet(history).join(blocks, "game_block", "left_semi").select(*PITCH_COLUMNS)
-
-
-def _upsert_at_bats(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    cleaned = batch.select(*PITCH_COLUMNS)
-    rows = _store_history(cleaned, f"{root}/pitch_history", batch_id)
-    hist = _history_for(spark, f"{root}/pitch_history", rows)
-    merge_at_bats(spark, hist, cleaned, f"{root}/at_bats_live")
-    return cleaned
-
-
-def stream_at_bats(spark: SparkSession, feed_path: str, root: str, checkpoint: str) -> None:
-    """Keep ``<root>/at_bats_live`` equal to the plate appearances of all rows seen."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _upsert_at_bats(spark, batch, batch_id, root)
+        tables = LastingTables(spark, root)
+        if not tables.done(job, batch_id):
+            batch.persist()
+            change(tables, batch)
+            tables.publish(**{job: batch_id})
+            batch.unpersist()
 
-    cleaned = clean_pitches(read_feed_stream(spark, feed_path))
     q = (
-        cleaned.writeStream.foreachBatch(each)
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -119,78 +98,43 @@ def stream_at_bats(spark: SparkSession, feed_path: str, root: str, checkpoint: s
     _run(q)
 
 
+def _upsert_at_bats(tables: LastingTables, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the batch's pitches to the history and update the plate appearances they touch."""
+    stored = tables.append("pitch_history", in_blocks(batch.select(*PITCH_COLUMNS)))
+    return merge_at_bats(tables, tables.read("pitch_history", stored.blocks), stored.rows, "at_bats_live")
+
+
+def stream_at_bats(spark: SparkSession, feed_path: str, root: str, checkpoint: str) -> None:
+    """Keep table ``at_bats_live`` equal to the plate appearances of all rows seen."""
+    _each_batch(spark, clean_pitches(read_feed_stream(spark, feed_path)), root, checkpoint, "at_bats", _upsert_at_bats)
+
+
+TOTALS = ["plate_appearances", "hits", "home_runs", "walks", "strikeouts", "total_bases", "times_on_base"]
+
+
+def _update_totals(tables: LastingTables, batch: DataFrame) -> None:
+    before, after = _upsert_at_bats(tables, batch)
+    less = batting_counts(before, ["batter_id"]).select("batter_id", *((-F.col(c)).alias(c) for c in TOTALS))
+    change = cut_lineage(in_blocks(batting_counts(after, ["batter_id"]).select("batter_id", *TOTALS).unionByName(less), "batter_id"))
+    totals = change.drop(BLOCK)
+    if "batter_totals" in tables.names():
+        totals = totals.unionByName(tables.read("batter_totals", touched_blocks(change)))
+    summed = totals.groupBy("batter_id").agg(*(F.sum(c).alias(c) for c in TOTALS))
+    tables.replace("batter_totals", in_blocks(summed, "batter_id"))
+
+
 def stream_batter_totals(spark: SparkSession, feed_path: str, root: str, checkpoint: str) -> None:
     """Keep per-batter totals over the current plate appearances.
 
-    For each micro-batch: stage the touched plate appearances' previous
-    versions (once per batch id, so a replay sees the same ones), merge the
-    batch into the live plate-appearance table, then recompute the totals
-    of every batter whose plate appearances changed -- old owners
-    included -- and rewrite only their blocks of the totals table.
+    Each micro-batch changes the totals by the difference between the touched plate appearances
+    as they are now and as they were, so its cost depends on what it touches, not on the history.
     """
-    live = f"{root}/at_bats_live"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        cleaned = batch.select(*PITCH_COLUMNS)
-        touched = (
-            cleaned.where(F.col("at_bat_number").isNotNull())
-            .select(F.col("game_id").cast("bigint").alias("game_id"),
-                    F.col("at_bat_number").cast("bigint").alias("at_bat_number"))
-            .distinct()
-        )
-        before = f"{root}/_stage/before_{batch_id}"
-        if not path_exists(spark, f"{before}/_SUCCESS"):
-            if path_exists(spark, live):
-                prev = spark.read.parquet(live).join(touched, ["game_id", "at_bat_number"], "left_semi")
-            else:
-                prev = spark.createDataFrame([], "batter_id bigint")
-            prev.select("batter_id").distinct().write.mode("overwrite").parquet(before)
-        _upsert_at_bats(spark, batch, batch_id, root)
-        now = spark.read.parquet(live)
-        batters = (
-            now.join(touched, ["game_id", "at_bat_number"], "left_semi")
-            .select("batter_id")
-            .unionByName(spark.read.parquet(before))
-            .distinct()
-        )
-        # Batters whose last plate appearance went to someone else stay with zeros:
-        # only blocks that hold rows are replaced.
-        totals = batting_counts(now.join(batters, "batter_id", "left_semi"), ["batter_id"])
-        totals = batters.where("batter_id IS NOT NULL").join(totals, "batter_id", "left").na.fill(0).select(*totals.columns)
-        path = f"{root}/batter_totals"
-        totals = totals.withColumn("batter_block", game_block("batter_id"))
-        if path_exists(spark, path):
-            # Untouched batters that share a block with touched ones keep their rows.
-            blocks = batters.select(game_block("batter_id").alias("batter_block")).distinct()
-            kept = (
-                spark.read.parquet(path)
-                .join(blocks, "batter_block", "left_semi")
-                .join(batters, "batter_id", "left_anti")
-            )
-            totals = kept.unionByName(totals)
-        overwrite_blocks(totals, path, "batter_block")
-
-    cleaned = clean_pitches(read_feed_stream(spark, feed_path))
-    q = (
-        cleaned.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _each_batch(spark, clean_pitches(read_feed_stream(spark, feed_path)), root, checkpoint, "batter_totals", _update_totals)
 
 
 def read_batter_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/batter_totals").where("plate_appearances > 0").select(
-        "batter_id",
-        "plate_appearances",
-        "hits",
-        "home_runs",
-        "walks",
-        "strikeouts",
-        "total_bases",
-        "times_on_base",
-    )
+    """Totals of all batters who have a plate appearance."""
+    return LastingTables(spark, root).read("batter_totals").where("plate_appearances > 0").select("batter_id", *TOTALS)
 
 
 def game_state_aggregate(cleaned: DataFrame) -> DataFrame:
@@ -227,44 +171,30 @@ def game_state_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _update_games(tables: LastingTables, updates: DataFrame) -> None:
+    changed = in_blocks(game_state_columns(updates))
+    rows = changed.drop(BLOCK)
+    if "game_state" in tables.names():
+        rows = tables.read("game_state", touched_blocks(changed)).join(rows.select("game_id"), "game_id", "left_anti").unionByName(rows)
+    tables.replace("game_state", in_blocks(rows))
+
+
 def stream_game_state(spark: SparkSession, feed_path: str, root: str, checkpoint: str) -> None:
-    """Keep ``<root>/game_state`` at each game's latest known state.
+    """Keep table ``game_state`` at each game's latest known state.
 
     The aggregation runs in Spark's state store (update mode); each
     micro-batch emits only the games that changed, which replace their rows
     in the touched game blocks.
     """
-    path = f"{root}/game_state"
-
-    def each(updates: DataFrame, batch_id: int) -> None:
-        changed = game_state_columns(updates).withColumn("game_block", game_block())
-        if path_exists(spark, path):
-            blocks = changed.select("game_block").distinct()
-            kept = (
-                spark.read.parquet(path)
-                .join(blocks, "game_block", "left_semi")
-                .join(changed.select("game_id"), "game_id", "left_anti")
-            )
-            changed = kept.unionByName(changed)
-        overwrite_blocks(changed, path)
-
     cleaned = clean_pitches(read_feed_stream(spark, feed_path), extra=["post_home_score", "post_away_score"])
-    q = (
-        game_state_aggregate(cleaned)
-        .writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    _each_batch(spark, game_state_aggregate(cleaned), root, checkpoint, "game_state", _update_games, "update")
 
 
 def read_game_state(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/game_state").select(
+    return LastingTables(spark, root).read("game_state").select(
         "game_id", "inning", "half_inning", "outs_before", "home_score", "away_score", "pitches"
     )
 
 
 def read_at_bats_live(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/at_bats_live").select(*AT_BAT_COLUMNS)
+    return LastingTables(spark, root).read("at_bats_live").select(*AT_BAT_COLUMNS)
