@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.schemas import DIMENSION_SCHEMAS, RAW_FEED_SCHEMA
@@ -103,35 +103,55 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+#: Columns that lookups filter on, and pitches to a file.
+CLUSTERED_BY = ("game_date", "game_id", "pitcher_id", "batter_id", "pitch_type", "hit_type")
+ROWS_PER_FILE = 2_000_000
+#: Ranges that each column is divided into: a power of two.
+RANGES = 16
+
+
+def _place(df: DataFrame, column: str) -> Column:
+    """A number that orders the column's values as they are, NULL first; text by its first 6 bytes."""
+    c, kind = F.col(column), df.schema[column].dataType.typeName()
+    if kind == "date":
+        c = F.unix_date(c)
+    elif kind == "string":
+        c = F.conv(F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0"), 16, 10)
+    return F.coalesce(c.cast("double"), F.lit(float("-inf")))
+
+
+def clustering_key(df: DataFrame, columns: Sequence[str], bounds: Sequence[Sequence[float]]) -> Column:
+    """The range that each column's value lies in, the ranges' binary digits interleaved.
+
+    Rows with close keys are close in every column, as far as that is possible.
+    """
+    ranges = [sum(((_place(df, c) > b).cast("bigint") for b in edges), F.lit(0)) for c, edges in zip(columns, bounds)]
+    key = F.lit(0).cast("bigint")
+    for digit in reversed(range(RANGES.bit_length() - 1)):
+        for r in ranges:
+            key = F.shiftleft(key, 1) + F.shiftright(r, digit).bitwiseAND(F.lit(1))
+    return key
+
+
 def write_clustered(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = ("season",),
-    sort_by: Sequence[str] = ("game_date", "game_id", "pitcher_id", "batter_id"),
-    bloom_columns: Sequence[str] = ("pitcher_id", "batter_id", "pitch_type", "hit_type"),
-    files_per_partition: int | None = None,
+    df: DataFrame, path: str, columns: Sequence[str] = CLUSTERED_BY, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Write rows laid out for data skipping.
-
-    * one folder per season (a column derived from ``game_date``) prunes
-      whole folders on date filters;
-    * a range exchange on ``sort_by`` followed by a sort within each task
-      gives every file a narrow min/max on date and game, so Parquet
-      statistics skip row groups;
-    * Parquet bloom filters on pitcher, batter, pitch type and result skip
-      row groups on equality lookups that min/max cannot narrow.
+    """Write rows so that a filter on any of ``columns`` reads only part of the files.
+
+    Every column is divided into ranges of about equally many rows, and rows are ordered by all
+    columns' ranges at once.  So each file, and each row group in it, spans only some of the values of every
+    column, and the smallest and largest values that Parquet keeps let readers skip the others.
+    The number of files follows from the number of rows.
     """
-    out = df.withColumn("season", F.year("game_date"))
-    n = files_per_partition or df.sparkSession.sparkContext.defaultParallelism
-    writer = (
-        out.repartitionByRange(n, *sort_by)
-        .sortWithinPartitions(*partition_by, *sort_by)
-        .write.mode("errorifexists")
-        .partitionBy(*partition_by)
-    )
-    for c in bloom_columns:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
-    writer.parquet(path)
+    shares = [n / RANGES for n in range(1, RANGES)]
+    told = df.agg(F.count(F.lit(1)), *(F.percentile_approx(_place(df, c), shares, 1000) for c in columns)).first()
+    # A common value may be several bounds at once, which keeps the halves of the ranges equally full.
+    bounds = [edges or [] for edges in told[1:]]
+    keyed = df.withColumn("_key", clustering_key(df, columns, bounds))
+    files = max(1, -(-told[0] // rows_per_file))
+    # The columns themselves order the rows of one key, and keep a large key from filling a file alone.
+    order = ["_key", *columns]
+    keyed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_key").write.mode("errorifexists").parquet(path)
 
 
 def table_schemas() -> dict:

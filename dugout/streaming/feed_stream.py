@@ -82,11 +82,13 @@ def _each_batch(spark: SparkSession, rows: DataFrame, root: str, checkpoint: str
 
     def each(batch: DataFrame, batch_id: int) -> None:
         tables = LastingTables(spark, root)
-        if not tables.done(job, batch_id):
-            batch.persist()
-            change(tables, batch)
-            tables.publish(**{job: batch_id})
-            batch.unpersist()
+        if tables.done(job, batch_id):
+            batch.write.format("noop").mode("overwrite").save()  # a stream with state must still update it
+            return
+        batch.persist()
+        change(tables, batch)
+        tables.publish(**{job: batch_id})
+        batch.unpersist()
 
     q = (
         rows.writeStream.outputMode(mode)
