@@ -7,10 +7,10 @@ sketches, itself a sketch of the union, estimates their similarity; and what
 passes is verified on the whole texts.
 
 Documents with equal sets are one node from the start, so a thousand copies
-cost as much as one.  Each set enters only the lists of its rarest values: two
-similar sets share so many that they must meet there several times.  Long lists,
-as many slightly different copies make them, are first thinned by comparing
-all entries with one of them.
+cost as much as one.  Each set enters only the lists of its rarest values.  Lists
+with the same nodes are compared once, and large ones part by part, so that no task
+holds more than two parts; what leaves a task are links that connect what is
+similar there, never all pairs.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.common import cut_lineage
@@ -31,21 +30,22 @@ from dugout.llm.grams import combine, hash_words
 
 #: Hashes in a sketch.
 RETAINED = 32
-#: Share of the retained values that a linked pair has in common at least.  At a
-#: similarity of 0.8 a pair falls below it once in a million times.
-SHARED = 0.4375
-#: Lists that two linked documents have in common at least.
-OVERLAPS = 3
-#: Entries up to which all pairs of a list are formed at once.
-SHORT_LIST = 100
-#: Open pairs in long lists, for each entry of any list, up to which all of them are formed.
-PAIRS_PER_ENTRY = 2
-#: Members that long lists are compared with, one after the other, to thin them.
-MOST_HUBS = 6
+#: Nodes of a group that are compared with as many others at a time.
+PART = 256
 #: Documents whose ids may be sent to every executor; 8 bytes each.
 FEW_DOCUMENTS = 1_000_000
 
 
+def least_shared(similarity: float) -> int:
+    """Values of a full sketch that a pair at the limit has in common, but for one pair in a million."""
+    chance, common = 0.0, 0
+    while True:
+        chance += math.comb(RETAINED, common) * similarity**common * (1 - similarity) ** (RETAINED - common)
+        if chance > 1e-6:
+            return common
+        common += 1
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text, A-Z lower-cased."""
     return np.unique(combine(hash_words((text or "").encode().lower()), words).view(np.int64))
@@ -69,111 +69,113 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, schema)
 
 
-def inverted_lists(nodes: DataFrame, similarity: float) -> DataFrame:
-    """``value, node, size, overlaps``: each node under the rarest values of its sketch.
+def inverted_lists(nodes: DataFrame, shared: float, similarity: float) -> DataFrame:
+    """``value, node``: each node under the rarest values of its sketch.
 
-    Of ``n`` values of which two similar nodes share ``m``, the ``n - m + k`` rarest of
-    either hold ``k`` common ones; ``overlaps`` is that ``k``.  Values that only one
-    node has need no list.
+    Of ``n`` values of which two similar nodes share ``m``, the ``n - m + 1`` rarest of
+    either hold a common one.  Values that only one node has need no list.
     """
     values = nodes.select("node", F.explode("sketch").alias("value"))
     counts = values.groupBy("value").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "value")))["value"]
-    shared = values.join(counts, "value").groupBy("node").agg(rarest_first.alias("values"))
-    kept = F.size("sketch")
+    listed = values.join(counts, "value").groupBy("node").agg(rarest_first.alias("values"))
     # Up to this size a similar node's sketch is its whole set, too.
     whole = F.col("size") <= math.floor(RETAINED * similarity)
-    common = F.when(whole, F.ceil(F.col("size") * similarity)).otherwise(math.ceil(RETAINED * SHARED)).cast("int")
-    overlaps = F.least(F.lit(OVERLAPS), common)
-    left = kept - common + overlaps - (kept - F.size("values"))  # values of this node alone come first
-    listed = nodes.select("node", "size", "sketch").join(shared, "node").where(left > 0)
-    return listed.select(
-        F.explode(F.slice("values", F.lit(1), left)).alias("value"), "node", "size", overlaps.alias("overlaps")
-    )
-
+    common = F.when(whole, F.ceil(F.col("size") * similarity)).otherwise(round(RETAINED * shared)).cast("int")
+    left = F.size("values") - common + 1  # values of this node alone come first
+    sized = nodes.select("node", "size").join(listed, "node").where(left > 0)
+    return sized.select(F.explode(F.slice("values", F.lit(1), left)).alias("value"), "node")
 
-def _alike(a: Column, b: Column, similarity: float) -> Column:
-    """Whether sizes allow the similarity at all."""
-    return F.least(a, b) >= F.greatest(a, b) * similarity
 
+def comparison_cells(lists: DataFrame) -> DataFrame:
+    """``cell, part, node``: where nodes that share a list meet, never many at a time.
 
-def _pairs(lists: DataFrame, similarity: float, apart: Column) -> DataFrame:
-    """Pairs ``a, b`` of the entries of each list, as often as they meet."""
-    other = lists.select("value", *(F.col(c).alias(f"other_{c}") for c in lists.columns if c != "value"))
-    fits = (F.col("node") < F.col("other_node")) & _alike(F.col("size"), F.col("other_size"), similarity) & apart
-    least = F.least("overlaps", "other_overlaps").alias("overlaps")
-    return lists.join(other, "value").where(fits).select(F.col("other_node").alias("a"), F.col("node").alias("b"), least)
-
-
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose sketches, and then whole texts, are similar enough."""
-    sketches = {side: nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab"}
-    union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, RETAINED)
-    common = F.size(F.array_intersect(F.array_intersect("a_sketch", "b_sketch"), union))
-    likely = cut_lineage(
-        pairs.join(sketches["a"], "a").join(sketches["b"], "b").where(common >= SHARED * F.size(union)).select("a", "b")
-    )
-    asked = cut_lineage(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    if asked.count() <= FEW_DOCUMENTS:  # then the texts of all others stay where they are
-        asked = F.broadcast(asked)
-    texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
-    percent = round(100 * similarity)
-
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found, known, last = [], None, None
-        for a, b in zip(left, right):
-            if b != last:
-                known, last = shingle_set(b, words), b
-            own = shingle_set(a, words)
-            both = len(np.intersect1d(own, known, assume_unique=True))
-            found.append(100 * both >= percent * (len(own) + len(known) - both))
-        return pd.Series(found, dtype=bool)
-
-    sides = {side: texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in "ab"}
-    return likely.join(sides["a"], "a").join(sides["b"], "b").where(similar("a_text", "b_text")).select("a", "b")
+    One node stands for each list, the same one for lists with the same nodes, and
+    all nodes of its lists form a group.  Groups are cut into parts, and every two parts of a group
+    share a cell.
+    """
+    first = lists.groupBy("value").agg(F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("hub"))
+    groups = cut_lineage(lists.join(first, "value").select("hub", "node").distinct())
+    sizes = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    parted = groups.join(sizes, "hub").withColumn("part", F.expr("pmod(xxhash64(node, 1), parts)"))
+    met = parted.select("hub", "node", "part", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
+    return met.select(F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "part", "node")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each cell, from batches sorted by cell."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        starts = [0, *(np.flatnonzero(np.diff(rows.column(0).to_numpy())) + 1).tolist()]
+        yield from (rows.slice(x, y - x) for x, y in zip(starts, starts[1:]))
+        rest = rows.slice(starts[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def likely_pairs(parts: np.ndarray, sizes: np.ndarray, sketches: list[np.ndarray], shared: float, similarity: float) -> np.ndarray:
+    """How many values the sketches of each two rows of a cell have in common; 0 where these are too few.
+
+    A union's sketch holds the smallest values of both, so the share of common
+    values there estimates the similarity.  Nodes of one part meet in a cell of their own.
+    """
+    kept = np.array([len(s) for s in sketches])
+    values, place, count = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    column, often = np.cumsum(count > 1) - 1, count[place] > 1
+    holds = np.zeros((len(parts), max(1, column[-1] + 1)), np.float32)
+    holds[np.repeat(np.arange(len(parts)), kept)[often], column[place[often]]] = 1
+    common = holds @ holds.T
+    union = np.minimum(RETAINED, kept[:, None] + kept - common)
+    alike = np.minimum.outer(sizes, sizes) >= similarity * np.maximum.outer(sizes, sizes)
+    apart = (parts[:, None] != parts) | (parts == parts[0]).all()
+    return np.triu(common * ((common >= shared * union) & alike & apart), 1)
+
+
+def verified_links(parts: np.ndarray, nodes: np.ndarray, sets: list[np.ndarray], shared: float, similarity: float) -> list[tuple[int, int]]:
+    """Links that join all rows of a cell which similar pairs connect, each verified on the whole sets."""
+    likely = likely_pairs(parts, np.array(list(map(len, sets))), [s[:RETAINED] for s in sets], shared, similarity)
+    left, right = np.nonzero(likely)
+    group, links, percent = np.arange(len(sets)), [], round(100 * similarity)
+    for n in np.argsort(-likely[left, right], kind="stable"):
+        a, b = left[n], right[n]
+        if group[a] != group[b]:  # else other links connect them already
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+                links.append((nodes[a], nodes[b]))
+                group[group == group[b]] = group[a]
+    return links
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """``node, component`` of every node that has a similar one."""
-    lists = cut_lineage(inverted_lists(nodes, similarity))
-    lengths = lists.groupBy("value").count()
-    short = lists.join(lengths.where(F.col("count").between(2, SHORT_LIST)).select("value"), "value")
-    often = _pairs(short, similarity, F.lit(True)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("overlaps").alias("least"))
-    # A pair that meets less often in short lists than it must also meets in a long one.
-    links = cut_lineage(verified(often.where("n >= least").select("a", "b"), nodes, docs, words, similarity))
-    found = connected_components(links)
-
-    long = cut_lineage(lists.join(lengths.where(F.col("count") > SHORT_LIST).select("value"), "value"))
-    entries = lists.count()
-    for turn in range(MOST_HUBS + 1):
-        placed = long.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Only pairs from different components can still change the result.
-        inside = placed.groupBy("value", "component").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size")).alias("hub")
-        )
-        open_lists = (
-            inside.groupBy("value")
-            .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"), F.max(F.struct("n", "component", "hub")).alias("main"))
-            .select("value", "main", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs"))
-            .where("pairs > 0")
-        )
-        open_pairs = open_lists.agg(F.sum("pairs")).first()[0] or 0
-        if not open_pairs:
-            break
-        last = open_pairs <= PAIRS_PER_ENTRY * entries or turn == MOST_HUBS
-        if last:
-            remaining = placed.join(open_lists.select("value"), "value")
-            pairs = _pairs(remaining, similarity, F.col("component") != F.col("other_component")).select("a", "b")
-        else:
-            pairs = placed.join(open_lists, "value").where(F.col("component") != F.col("main.component"))
-            pairs = pairs.where(_alike(F.col("size"), F.col("main.hub.size"), similarity))
-            pairs = pairs.select(F.col("node").alias("a"), F.col("main.hub.node").alias("b"))
-        links = cut_lineage(links.unionByName(verified(pairs.distinct(), nodes, docs, words, similarity)))
-        found = connected_components(links)
-        if last:
-            break
-    return found
+    shared = least_shared(similarity) / RETAINED
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            if len(cell) > 1:
+                sketches = cell.column(4)
+                split = np.split(sketches.flatten().to_numpy(), np.cumsum(sketches.value_lengths().to_numpy())[:-1])
+                pairs = likely_pairs(cell.column(1).to_numpy(), cell.column(3).to_numpy(), split, shared, similarity) > 0
+                yield cell.filter(pa.array(pairs.any(0) | pairs.any(1))).select([0, 1, 2])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            sets = [shingle_set(text.as_py(), words) for text in cell.column(3)]
+            links = verified_links(cell.column(1).to_numpy(), cell.column(2).to_numpy(), sets, shared, similarity)
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell")
+
+    cells = comparison_cells(inverted_lists(nodes, shared, similarity)).join(nodes, "node").select("cell", "part", "node", "size", "sketch")
+    likely = cut_lineage(in_cells(cells).mapInArrow(with_partner, "cell bigint, part bigint, node bigint"))
+    asked = likely.select(F.col("node").alias("doc_id")).distinct()
+    if likely.count() <= FEW_DOCUMENTS:  # then the texts of all others stay where they are
+        asked = F.broadcast(asked)
+    texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
+    compared = likely.join(texts, F.col("node") == F.col("doc_id")).select("cell", "part", "node", "text")
+    return connected_components(in_cells(compared).mapInArrow(link, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -34,10 +34,9 @@ def edited(rng, words, share):
     return [rng.choice("abcdefgh") + str(rng.randint(0, 999)) if rng.random() < share else w for w in words]
 
 
-@pytest.mark.parametrize(("words", "short_list", "pairs_per_entry"), [(2, 100, 5), (5, 100, 5), (2, 3, 1)])
-def test_groups_match_all_pairs(spark, monkeypatch, words, short_list, pairs_per_entry):
-    monkeypatch.setattr(near_dedup, "SHORT_LIST", short_list)  # with 3, most lists count as long
-    monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", pairs_per_entry)
+@pytest.mark.parametrize(("words", "part"), [(2, 256), (5, 256), (2, 3)])
+def test_groups_match_all_pairs(spark, monkeypatch, words, part):
+    monkeypatch.setattr(near_dedup, "PART", part)  # with 3, most groups are cut
     rng = random.Random(words)
     texts = [None, "", " \n", "one", "One", "one two", "ONE  two", "one two three", "a b c d e", "a b c d f", "é É", "É é"]
     for size in (4, 6, 12, 40, 300):
@@ -57,6 +56,20 @@ def test_rows_without_id_and_empty_tables(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.6, 0.8, 0.95])
+def test_pairs_at_the_limit_are_found(spark, similarity):
+    rng, rows = random.Random(9), []
+    for n in range(0, 600, 2):
+        words = [f"{n}-{k}-{rng.random()}" for k in range(200)]
+        own = int(200 * (1 - similarity) / (1 + similarity / 10))
+        rows += [(n, " ".join(words)), (n + 1, " ".join(words[own:] + [f"new{k}" for k in range(own // 10)]))]
+    sets = [set(text.split()) for _, text in rows]
+    alike = [len(a & b) / len(a | b) >= similarity for a, b in zip(sets[::2], sets[1::2])]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 1, similarity)
+    linked = {r.doc_id for r in found.where("NOT kept").collect()}
+    assert linked == {2 * n + 1 for n, ok in enumerate(alike) if ok} and len(linked) in (0, 300)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(100, 160)] + [(7, n) for n in range(200, 260)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
