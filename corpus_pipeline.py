@@ -34,9 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the mix."""
+    """Repeat and leave out documents until each source has its share of the mix.
+
+    Rows without an id are repeated alike, as often as the one that is taken most.
+    """
     copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id") == F.col("doc_id"))
+    rows = docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
