@@ -26,23 +26,40 @@ RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-#: Names made up as examples of gambling, adult, medicine, advertising, spam and piracy sites.
+#: Names made up as examples of gambling, adult, medicine, money, advertising, spam and piracy sites.
 UNWANTED = """
-    casino-win casino-royal online-casino casino-bonus mega-slots slots-jackpot lucky-jackpot poker-stars-bonus
-    poker-online free-bets sports-bets bets-online bet-now live-betting betting-tips roulette-bonus adult-x adult-video
-    adult-cams xxx-video xxx-cams porn-tube free-porn porn-video sex-cams live-sex sex-chat escort-service hot-escort
-    cheap-pills pills-online diet-pills viagra-online cheap-viagra cialis-pills replica-watches payday-loans fast-payday
-    ads-track ads-server click-ads popup-ads ad-click-track banner-ads spam-farm link-spam spam-mail warez-crack
-    crack-serial keygen-crack free-warez torrent-crack malware-download phishing-login
+    casino-royal online-casino casino-bonus live-casino casino-slots best-casino-games mega-slots slots-jackpot
+    online-slots slots-bonus lucky-jackpot jackpot-bonus poker-stars-bonus poker-online live-poker poker-casino
+    sports-bets bets-online live-bets bet-now bet-online sports-betting live-betting betting-tips betting-odds
+    roulette-bonus online-roulette roulette-casino gambling-online gambling-bonus
+    adult-video adult-cams adult-dating adult-chat xxx-video xxx-cams xxx-porn porn-tube free-porn porn-video
+    porn-cams sex-cams live-sex sex-chat sex-video sex-dating escort-service hot-escort escort-girls hot-girls
+    nude-girls nude-cams
+    diet-pills pills-online sleeping-pills buy-pills viagra-online cheap-viagra buy-viagra cialis-pills
+    buy-cialis cialis-online steroids-online buy-steroids
+    payday-loans fast-payday payday-cash fast-cash cash-bonus easy-cash replica-watches cheap-replica
+    replica-bags buy-followers cheap-followers
+    ads-server click-ads popup-ads banner-ads ads-network adserver-click popup-banner banner-click ad-network
+    spam-mail link-spam bulk-spam spam-links bulk-mail-spam
+    warez-crack crack-serial keygen-crack free-warez warez-download torrent-crack serial-keygen keygen-download
+    crack-download malware-download free-malware phishing-login phishing-bank hacked-accounts hacked-login
 """.split()
 #: Names made up as examples of ordinary sites.
 ORDINARY = """
-    daily-news world-news local-news news-online city-library public-library free-software open-software software-download
-    mail-server web-server live-music music-video video-school cooking-video travel-blog my-travel garden-farm farm-shop
-    book-shop online-shop watches-museum train-track running-track school-chat health-service public-service weather-service
-    student-loans bank-login login-help cheap-flights fast-food hot-soup diet-recipes sports-club sports-news football-tips
-    travel-tips lucky-dog mega-store royal-palace stars-planets serial-stories link-list click-here diy-tube win-prize-science
-    now-and-then university-press science-journal history-archive art-gallery photo-album forum-help product-category article-index
+    daily-news world-news local-news news-online sports-news science-news city-library public-library library-online
+    free-software open-software software-download software-network web-server mail-server web-network live-music
+    music-video music-school video-school cooking-video science-video travel-blog my-travel travel-tips travel-photos
+    city-travel garden-farm farm-shop farm-market garden-tips garden-shop book-shop online-shop book-market buy-books
+    used-books watches-museum city-museum science-museum train-track running-track train-travel running-club
+    school-chat public-school school-library health-service public-service weather-service city-weather local-weather
+    student-loans student-union student-travel bank-login city-bank public-bank login-help mail-login cheap-flights
+    cheap-hotels city-hotels best-hotels fast-food hot-soup local-food food-market food-blog diet-recipes best-recipes
+    soup-recipes sports-club football-club football-tips football-news chess-club chess-games board-games card-games
+    lucky-dog dog-club mega-store music-store royal-palace royal-museum stars-planets serial-stories short-stories
+    link-list reading-list click-here diy-tube win-prize-science science-prize now-and-then university-press
+    university-library science-journal medical-journal history-archive news-archive art-gallery photo-gallery
+    photo-album family-photos forum-help student-forum garden-forum product-category product-help article-index
+    girls-school girls-football adult-education adult-school cash-register easy-recipes easy-garden video-archive
 """.split()
 LONGEST_WORD = 24
 #: Occurrences assumed of a word that one kind of labelled name lacks.
@@ -112,13 +129,14 @@ def train_urls(
         pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"(?<!\pL)[a-z]{2,24}(?!\pL)"), F.lit(0))).alias("word"))
         .groupBy("word").count()
     )
+    # A labelled word is taken to be one in 10,000 at least, an unknown one never more than that.
     labelled = [Counter(word for name in names for word in name.split("-")) for names in (unwanted, ordinary)]
     total = (counted.agg(F.sum("count")).first()[0] or 0) + 1
     seen = counted.where(F.col("word").isin(*(labelled[0] | labelled[1]))).collect()
     counts = {word: total / 10_000 for word in labelled[0] | labelled[1]}
     for row in seen:
         counts[row["word"]] = max(counts[row["word"]], row["count"])
-    words = {word: math.log(n / total) for word, n in counts.items()} | {"": -math.log(total)}
+    words = {word: math.log(n / total) for word, n in counts.items()} | {"": -math.log(max(total, 10_000))}
     known = set(labelled[0] | labelled[1])
     sizes = [sum(c.values()) + UNSEEN * len(known) for c in labelled]
     logs = [{w: math.log((c[w] + UNSEEN) / size) for w in known} for c, size in zip(labelled, sizes)]

@@ -200,4 +200,16 @@ def test_url_words_learned_from_half_of_the_names_judge_the_other_half(spark):
     joined = lambda name: url_filter.segment(name.replace("-", ""), model.words)
     odds = {n: [model.weights[w] for w in joined(n) if w in model.weights] for n in bad[1::2] + good[1::2]}
     right = [(sum(found) > 0) == (name in bad) for name, found in odds.items() if found]
-    assert len(right) > 20 and sum(right) / len(right) > 0.7
+    assert len(right) > 80 and sum(right) / len(right) > 0.8
+
+
+def test_url_words_judge_names_never_learned_from(spark):
+    # Names made up for the test; none is among the labelled ones.
+    bad = ["casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x"]
+    good = ["museum-shop", "travel-club", "recipes-archive", "football-school", "weather-blog", "music-library"]
+    assert not {*bad, *good} & {*url_filter.UNWANTED, *url_filter.ORDINARY}
+    rows = [(n, f"http://{name.replace('-', '')}.org/", "") for n, name in enumerate(bad + good)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = url_filter.judge_urls(pages, url_filter.train_urls(pages)).where("verdict = 'block'").collect()
+    # Words that ordinary names use, too, leave some unwanted ones in doubt; these are allowed.
+    assert {1, 2} <= {r.page_id for r in found} <= set(range(len(bad)))
