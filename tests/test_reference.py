@@ -26,6 +26,11 @@ ODD_SET = [
     "upsert_pitches",
     "archive_raw_feed",
     "stream_live_game_state",
+    "nightly_load",
+    "build_database",
+    "strategy_run_values",
+    "win_probability_added",
+    "underperforming_lineup_slots",
 ]
 
 
