@@ -94,7 +94,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Quali
     """Learn from at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; every fifth
-    row calibrates.  Raises ``ValueError`` without examples of both kinds.
+    row calibrates.  Without examples of both kinds nothing can be learnt: every
+    document is then judged as all examples are, and good if there are none.
     """
     sample = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
@@ -113,7 +114,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> Quali
     found = sorted(known.mapInArrow(featurize, "x binary, y double").collect())
     y = np.array([row["y"] for row in found])
     if not 0 < y.sum() < len(y):
-        raise ValueError("labels must hold examples of good and bad quality")
+        good = y.sum() == len(y)
+        return QualityModel(np.zeros(WORD_BUCKETS + GRAM_BUCKETS + 1, np.float32), 0.0, 10.0 if good else -10.0)
     x = np.stack([np.frombuffer(row["x"], np.float16) for row in found]).astype(np.float32)
     held = np.random.default_rng(0).permutation(len(y)) % 5 == 0
     if not 0 < y[held].sum() < held.sum() or not 0 < y[~held].sum() < (~held).sum():

@@ -97,8 +97,11 @@ def test_quality_classifier_on_held_out_rows(spark, rng):
     assert np.mean(right) > 0.95
     assert found[900].n_words == 0 and found[901].word_chars == 2_000_000
     assert quality.score_quality(docs.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="good and bad"):
-        quality.train_quality(docs, labels.where("quality = 1"))
+    # Without both kinds of examples every document is judged as the examples are.
+    for known, kept in (("quality = 1", True), ("quality = 0", False), ("doc_id < 0", True)):
+        same = quality.score_quality(docs.limit(5), quality.train_quality(docs, labels.where(known))).collect()
+        assert len(same) == 5 and {r.probability >= quality.THRESHOLD for r in same} == {kept}
+    assert quality.score_quality(docs.limit(0), quality.train_quality(docs.limit(0), labels)).count() == 0
 
 
 PATTERNS = (
