@@ -18,7 +18,7 @@ A_FILE, B_FILE = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_
 #: Odd texts made up for the test.
 TEXTS = [
     None, "", " ", "  ", "\n", "a", "a ", "a  ", " a", "the quick brown fox", "the quick fox", "<s>foo</s> <|endoftext|>", "x;\r\n y",
-    "two  words\n\n  and more ", "a▁b", "漢字 かな　 é́", "🙂 🙃", "\x00\x1c x", "unbroken" * 3000, "the the the",
+    "two  words\n\n  and more ", "a▁b", "漢字 かな\u3000 é\u0301", "🙂 🙃", "\x00\x1c x", "unbroken" * 3000, "the the the",
 ]
 
 

@@ -14,8 +14,8 @@ tokenizers = pytest.importorskip("tokenizers")
 FILE = tokenizer_file("byte_bpe_50k.json")
 #: Odd texts made up for the test.
 TEXTS = [
-    None, "", " ", "\n\n", "a", "  two  spaces ", "it's we'll 'tis", "tab\there\r\nnext", "x" * 5000, "é\x85ü\xa0ß　漢字",
-    "end<|endoftext|> of <|endoftext|>\n text <|endoftext", "1234 56,78 %$# \x1c!\x1d \x00", "!\x1c\x1c!", "🙂🙃 👩‍👩‍👧 é",
+    None, "", " ", "\n\n", "a", "  two  spaces ", "it's we'll 'tis", "tab\there\r\nnext", "x" * 5000, "é\x85ü\xa0ß\u3000漢字",
+    "end<|endoftext|> of <|endoftext|>\n text <|endoftext", "1234 56,78 %$# \x1c!\x1d \x00", "!\x1c\x1c!", "🙂🙃 👩\u200d👩\u200d👧 e\u0301",
 ]
 
 
@@ -34,7 +34,7 @@ def test_whole_tokens_encode_as_one(library):
 def test_random_texts_equal_the_library(library):
     rng = random.Random(5)
     white = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace() or unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp")]
-    signs = [*white, *" \n ", "a", "The", "ing", "7", "'s", "!", "<|endoftext|>", "՘", "​", "é", "﻿"]
+    signs = [*white, *" \n ", "a", "The", "ing", "7", "'s", "!", "<|endoftext|>", "\u0558", "\u200b", "é", "\ufeff"]
     counts = WordCounts(FILE, whole_tokens(FILE))
     for _ in range(3000):
         text = "".join(rng.choices(signs, k=rng.randint(1, 12)))
