@@ -19,7 +19,21 @@ from dugout.operators.keys import assign_surrogate_keys as _assign_surrogate_key
 from dugout.operators.plate_appearances import derive_at_bats as _derive_at_bats
 from dugout.operators.plate_appearances import derive_pa_runs as _derive_pa_runs
 from dugout.operators import quality
-from dugout.plans import adjusted, batting, feed_health, hit_model, pitching, runs, situational, standings, strategy, trends
+from dugout.plans import (
+    adjusted,
+    batting,
+    feed_health,
+    hit_model,
+    lineup_order,
+    pitching,
+    players,
+    run_credit,
+    runs,
+    situational,
+    standings,
+    strategy,
+    trends,
+)
 from dugout.plans import loading
 from dugout.schemas import PITCH_COLUMNS
 from dugout.sources import feed as _feed
@@ -130,6 +144,12 @@ def team_batting_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def optimize_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's nine regulars in the order that scores the most runs, per season."""
+    pitches = _pitches(spark, data_dir)
+    return lineup_order.optimize_lineups(batting.with_batting_team(_derive_at_bats(pitches), pitches))
+
+
 def lineup_slot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting.lineup_slot_performance(_at_bats(spark, data_dir), read_table(spark, data_dir, "lineups"))
 
@@ -210,6 +230,12 @@ def re24_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.re24_matrix(_derive_pa_runs(pitches, keep_start_score=True), pitches)
 
 
+def credit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its runner, its batter and the pitcher it is charged to."""
+    raw = _raw(spark, data_dir).withColumns({name: F.col(raw_name) for raw_name, name in run_credit.RUNNERS.items()})
+    return run_credit.credit_runs(_clean(raw, extra=[*POST_SCORES, *run_credit.RUNNERS.values()]))
+
+
 def event_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
     pitches = _pitches(spark, data_dir, POST_SCORES)
     return runs.event_run_values(_derive_pa_runs(pitches, keep_start_score=True), pitches)
@@ -302,6 +328,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_foreign_keys(read_dimensions(spark, data_dir))
 
 
+def complete_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A valid record for every player named in the players, lineups or pitch tables."""
+    dims = read_dimensions(spark, data_dir)
+    pitches = _pitches(spark, data_dir, ["stand", "p_throws"])
+    return players.complete_player_records(dims["players"], dims["lineups"], dims["games"], dims["teams"], pitches)
+
+
 def audit_fact_links(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = read_dimensions(spark, data_dir, ["players", "games"])
     return quality.audit_fact_links(_pitches(spark, data_dir), dims["players"], dims["games"])

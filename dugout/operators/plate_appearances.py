@@ -13,6 +13,8 @@ pitches, so no key can grow hot.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,9 @@ def derive_at_bats(pitches: DataFrame) -> DataFrame:
     return _finish(pas, F.lit(0))
 
 
-def derive_pa_runs(pitches: DataFrame, keep_start_score: bool = False) -> DataFrame:
+def derive_pa_runs(
+    pitches: DataFrame, keep_start_score: bool = False, also: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Plate appearances with the runs actually scored during each.
 
     ``pitches`` are cleaned rows that also carry ``post_home_score`` and
@@ -88,6 +92,7 @@ def derive_pa_runs(pitches: DataFrame, keep_start_score: bool = False) -> DataFr
     With ``keep_start_score`` the result also carries ``start_score``, the
     batting side's smallest pre-pitch score over the plate appearance,
     which run-expectancy work measures the rest of the inning from.
+    ``also`` names further aggregates over a plate appearance's pitches.
     """
     pas = (
         pitches.where(F.col("at_bat_number").isNotNull())
@@ -98,16 +103,17 @@ def derive_pa_runs(pitches: DataFrame, keep_start_score: bool = False) -> DataFr
             F.min("away_score").alias("_min_pre_away"),
             F.max("post_home_score").alias("_max_post_home"),
             F.min("home_score").alias("_min_pre_home"),
+            *(expr.alias(name) for name, expr in (also or {}).items()),
         )
     )
     half = F.col("half_inning")
     runs = F.when(half == "top", F.col("_max_post_away") - F.col("_min_pre_away")).when(
         half == "bot", F.col("_max_post_home") - F.col("_min_pre_home")
     )
-    extra = None
+    extra = {name: F.col(name) for name in also or {}}
     if keep_start_score:
         start = F.when(half == "top", F.col("_min_pre_away")).when(
             half == "bot", F.col("_min_pre_home")
         )
-        extra = {"start_score": start.cast("bigint")}
+        extra["start_score"] = start.cast("bigint")
     return _finish(pas, runs, extra)

@@ -36,7 +36,12 @@ clean_pitches AS (
         CASE WHEN regexp_full_match(game_date, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(game_date AS DATE) END AS game_date,
         post_home_score,
         post_away_score,
-        landed_at
+        landed_at,
+        on_1b,
+        on_2b,
+        on_3b,
+        stand,
+        p_throws
     FROM pitch_feed
     WHERE game_pk IS NOT NULL AND batter IS NOT NULL AND pitcher IS NOT NULL
 )

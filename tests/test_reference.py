@@ -31,6 +31,8 @@ ODD_SET = [
     "strategy_run_values",
     "win_probability_added",
     "underperforming_lineup_slots",
+    "credit_runs",
+    "complete_player_records",
 ]
 
 
