@@ -44,7 +44,8 @@ def _found(text: Column, pattern: str, kind: str, value_group: int = 0, min_valu
     """Leftmost non-overlapping matches with their places in code points.
 
     The text between matches and the matches themselves alternate, so a running
-    sum of their lengths gives each place.
+    sum of their lengths gives each place.  A list is copied for each entry that it
+    gains, so many matches are summed up in blocks, each as long as there are blocks.
     """
     regex = F.lit(pattern)
     parts = F.arrays_zip(
@@ -52,20 +53,56 @@ def _found(text: Column, pattern: str, kind: str, value_group: int = 0, min_valu
         F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
         F.regexp_extract_all(text, regex, F.lit(value_group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{SPAN}>")
 
-    def step(state: Column, part: Column) -> Column:
-        first = state["at"] + F.length(part["gap"])
-        last = first + F.coalesce(F.length(part["match"]), F.lit(0))
+    def after(at: Column, part: Column) -> Column:
+        return at + F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
+
+    def add_span(state: Column, part: Column) -> Column:
+        last = after(state["at"], part)
         span = F.struct(
-            first.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), last.alias("end"), part["value"].alias("value")
+            (state["at"] + F.length(part["gap"])).alias("start"),
+            F.lit(KINDS.index(kind)).alias("rank"),
+            last.alias("end"),
+            part["value"].alias("value"),
         )
         kept = F.length(part["value"]) >= min_value
         spans = F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(last.alias("at"), spans.alias("spans"))
 
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(start["spans"])
+    def place(parts: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,at:int>>").alias("blocks"))
+
+        def add_block(state: Column, first: Column) -> Column:
+            block = F.struct(first.alias("first"), state["at"].alias("at"))
+            end = F.aggregate(F.slice(parts, first, width), state["at"], after)
+            return F.struct(end.alias("at"), F.concat(state["blocks"], F.array(block)).alias("blocks"))
+
+        def spans(block: Column) -> Column:
+            opening = F.struct(block["at"].alias("at"), none.alias("spans"))
+            return F.aggregate(F.slice(parts, block["first"], width), opening, add_span, lambda state: state["spans"])
+
+        blocks = F.aggregate(F.sequence(F.lit(1), F.size(parts), width), start, add_block, lambda state: state["blocks"])
+        return F.flatten(F.transform(blocks, spans))
+
+    # As an element of an array, the parts are computed once and not for every block.
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(parts), place), F.lit(0))).otherwise(none)
+
+
+def _overlaps(span: Column, known: Column) -> Column:
+    """Whether ``span`` overlaps one of ``known``, which are in order and apart from each other.
+
+    A search by halves finds the last one that starts before the span ends.
+    """
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(known, further - 1)["start"] < span["end"], further).otherwise(at)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(known) + 1)).cast("int"), F.lit(0), F.lit(-1))
+    last = F.aggregate(bits, F.lit(0), advance)
+    return F.coalesce(F.get(known, last - 1)["end"] > span["start"], F.lit(False))
 
 
 def labelled_strings(docs: DataFrame, digests: int = 4000) -> DataFrame:
@@ -170,21 +207,22 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     repeated rows are searched each by itself.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    based = docs.select(
+    patterns = KINDS[:3]
+    found = docs.select(
         "doc_id",
-        F.concat(
-            _found(text, ASSIGN, "assign", value_group=2, min_value=12),
-            _found(text, ACCESS, "access"),
-            _found(text, HEX, "hex"),
-        ).alias("based"),
+        _found(text, ASSIGN, "assign", value_group=2, min_value=12).alias("assign"),
+        _found(text, ACCESS, "access").alias("access"),
+        _found(text, HEX, "hex").alias("hex"),
         _found(text, CANDIDATE, "random").alias("candidates"),
     )
 
     def new(span: Column) -> Column:
-        apart = F.forall("based", lambda known: (known["end"] <= span["start"]) | (known["start"] >= span["end"]))
+        apart = F.lit(True)
+        for kind in patterns:
+            apart &= ~_overlaps(span, F.col(kind))
         return apart & (random_ratio(span["value"], ratios) >= LEAST_RATIO)
 
-    return based.select("doc_id", F.array_sort(F.concat("based", F.filter("candidates", new))).alias("spans"))
+    return found.select("doc_id", F.array_sort(F.concat(*patterns, F.filter("candidates", new))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:

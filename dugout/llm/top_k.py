@@ -54,8 +54,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers whose
     products sum up to less than 2**53.  Returns ``query_id, rank`` (from 1)``,
     vec_id, score``, ties to the smaller ``vec_id``; all candidates if there are
-    fewer than ``k``.  Only vectors of the same length are compared.
+    fewer than ``k``.  Only vectors of the same length are compared.  Rows without
+    an id take no part, and of several rows with one id the greatest vector counts.
     """
+    queries, vectors = (
+        df.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("vector").alias("vector")) for df in (queries, vectors)
+    )
     stripes = [max(1, -(-df.count() // most)) for df, most in zip((queries, vectors), CELL)]
 
     def cells(df: DataFrame, own: int) -> DataFrame:

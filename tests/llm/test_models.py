@@ -142,6 +142,32 @@ def test_paths_dates_and_names_with_digits_are_no_secrets(spark, data_root):
     assert {r.doc_id for r in found.collect() if r.spans} == {len(names)}
 
 
+def test_secrets_of_a_text_with_very_many(spark, rng):
+    # Digests and keys made up for this test, each kind far too many to compare all with all.
+    digest = lambda: "".join(rng.choices("0123456789abcdef", k=16))
+    drawn = lambda: "".join(rng.choices(secrets.ALPHABET[:62], k=32))
+    words = [(x, "hex", 0) if n % 3 else (f"{drawn()}", "random", 0) for n, x in enumerate(digest() for _ in range(30_000))]
+    words[10] = (f"{'Q' * 8}{digest()}", "hex", 8)  # a random string around a digest is no further span
+    docs = spark.createDataFrame([(1, " ".join(w[0] for w in words)), (2, digest())], "doc_id bigint, text string")
+    prose = spark.createDataFrame([(n, sentence(rng, "en", 30)) for n in range(100)], "doc_id bigint, text string")
+    found = secrets.find_secrets(docs, secrets.train_ratios(secrets.labelled_strings(prose)))
+    spans = {r.doc_id: [(s.start, s.end, secrets.KINDS[s.rank]) for s in r.spans] for r in found.collect()}
+    at, expected = 0, []
+    for word, kind, skip in words:
+        expected.append((at + skip, at + len(word), kind))
+        at += len(word) + 1
+    assert [s for s in spans[1] if s[2] == "hex"] == [s for s in expected if s[2] == "hex"]
+    assert set(spans[1]) <= set(expected) and len(spans[1]) > 0.99 * len(expected)
+    assert spans[2] == [(0, 16, "hex")]
+
+
+def test_repeated_vectors_take_one_rank(spark):
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [5, 0]), (1, [5, 0]), (1, [4, 9]), (2, [3, 0]), (None, [9, 9])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    found = top_k.top_k(vectors, vectors.where("vec_id = 0 OR vec_id IS NULL"), 5)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 5), (0, 2, 2, 3)]
+
+
 def test_top_k_matches_a_full_search(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CELL", (20, 60))
     draws = np.random.default_rng(5)
