@@ -39,14 +39,18 @@ def line_keeps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataF
     as it occurs.  Returns ``doc_id, n_dropped, keep``; ``keep`` lists the runs of
     kept lines as ``first`` (from 0) and ``count``.  Documents that lose nothing
     have no row.  A null or empty text is one short line, and rows without a
-    ``doc_id`` neither lose lines nor count as holders.
+    ``doc_id`` neither lose lines nor count as holders.  Repeated rows are one
+    document.
     """
     keys = F.transform(_lines("text"), lambda line: _line_key(line, min_chars))
     keyed = cut_lineage(docs.where("doc_id IS NOT NULL").select("doc_id", keys.alias("keys")))
 
     holders = (
         keyed.select("doc_id", F.explode(F.array_distinct("keys")).alias("key")).where("key IS NOT NULL")
-        .groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(HOLDER_GROUPS)).alias("_group"))
+        .withColumn("_group", F.pmod(F.xxhash64("doc_id"), F.lit(HOLDER_GROUPS)))
+        .repartition("key", "_group")  # serves both steps: a repeated document counts once
+        .distinct()
+        .groupBy("key", "_group")
         .agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
     )
     same = Window.partitionBy("key")

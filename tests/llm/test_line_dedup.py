@@ -44,3 +44,11 @@ def test_empty_table_and_rows_without_id(spark):
     line = "a line of more than twenty characters"
     docs = spark.createDataFrame([(None, line), (1, line), (2, line)], "doc_id bigint, text string")
     assert [r.text for r in apply_keeps(docs, line_keeps(docs)).collect()] == [line] * 3
+
+
+def test_repeated_rows_are_one_document(spark):
+    line = "a line of more than twenty characters"
+    docs = spark.createDataFrame([(1, line), (2, line), (2, line)], "doc_id bigint, text string")
+    assert [r.text for r in apply_keeps(docs, line_keeps(docs)).collect()] == [line] * 3
+    more = docs.union(spark.createDataFrame([(3, line)], docs.schema))
+    assert sorted((r.doc_id, r.text) for r in apply_keeps(more, line_keeps(more)).collect()) == [(1, ""), (2, ""), (2, ""), (3, line)]
