@@ -2,9 +2,9 @@
 
 Each source gets a target size.  A document first gets its certain whole
 copies, as many as fit into the source's expected copies per document.  The
-fraction left over is an inclusion probability: documents are ranked by their
-random odds divided by their inclusion odds, and the best ranked ones get one
-copy more until the source's target is met.
+fraction left over gives the odds of one copy more, which grow with the document's
+length: documents are ranked by their random odds divided by their inclusion odds,
+and the best ranked ones get that copy until the source's target is met.
 """
 
 from __future__ import annotations
@@ -62,16 +62,19 @@ def mix_sources(
 
     Returns ``doc_id, size, source_size, target, taken, source, copies``; size
     counts words and ``taken`` is ``size * copies``.  Documents are taken whole,
-    so a source misses its target by half a document at most.  The random
+    so a source misses its target by half a document at most.  Beyond their certain
+    copies, documents are preferred by the square root of their size.  The random
     numbers are hashes of ``doc_id`` and ``seed``: reruns agree.  A null text
     has no words, documents without a source form one of their own, and an
-    empty table gives an empty result.  Other columns are ignored.
+    empty table gives an empty result.  Repeated rows count each by itself.  Other
+    columns are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     sized = cut_lineage(docs.select("doc_id", "source", size.alias("size")))
     targets = source_targets(sized, weights, share, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     chance = F.col("_rate") - F.col("_certain")
+    length = F.sqrt(F.col("size") + 1.0)  # only the ratios between documents of a source matter
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
@@ -81,7 +84,7 @@ def mix_sources(
         .withColumn("_draw", draw)
         # Random odds by inclusion odds, mapped from 0..infinity to 0..1 in the same order.
         .withColumn("_odds", F.col("_draw") * (1 - F.col("_chance")))
-        .withColumn("_rank", F.col("_odds") / (F.col("_odds") + F.col("_chance") * (1 - F.col("_draw"))))
+        .withColumn("_rank", F.col("_odds") / (F.col("_odds") + F.col("_chance") * length * (1 - F.col("_draw"))))
         .withColumn("_part", F.floor(F.col("_rank") * RANK_PARTS))
     )
     earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -78,6 +78,21 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
 
 
+def test_extra_copies_go_to_the_best_ranked(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', int(pow(id % 40, 2))) AS text", "if(id % 4 = 0, 'a', 'b') AS source")
+    draws = docs.select("doc_id", ((F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(17)), 11) + 0.5) / float(1 << 53)).alias("draw"))
+    draws = dict(map(tuple, draws.collect()))
+    found = mix_sources(docs).collect()
+    for source in "ab":
+        rows = [r for r in found if r.source == source]
+        certain, chance = divmod(rows[0].target / rows[0].source_size, 1)
+        odds = lambda r: draws[r.doc_id] / (1 - draws[r.doc_id]) / (r.size + 1) ** 0.5
+        left = rows[0].target - certain * rows[0].source_size
+        for r in sorted(rows, key=odds):
+            assert r.copies == certain + (chance > 0 and r.size / 2 <= left) or r.size == 0
+            left -= r.size
+
+
 def test_mix_of_nothing_and_of_empty_texts(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id bigint, text string, source string")
     assert [r.taken for r in mix_sources(docs).collect()] == [0, 0]
