@@ -163,29 +163,24 @@ def audit_fact_links(pitches: DataFrame, players: DataFrame, games: DataFrame) -
     """Undeclared fact links without a parent: batter and pitcher ids with no
     players row, game ids with no games row, with the pitches carrying each.
 
-    The pitch side is counted per value first (a partial aggregation, so
-    the busiest pitcher is pre-combined), then anti-joined to the parent's
-    distinct keys.
+    One scan counts the pitches of every link and value (partially first, so the
+    busiest pitcher is pre-combined); what no parent has remains.
     """
     links = [
         ("pitches.batter_id", "batter_id", players, "player_id"),
         ("pitches.pitcher_id", "pitcher_id", players, "player_id"),
         ("pitches.game_id", "game_id", games, "game_id"),
     ]
-    parts = []
-    for name, col, parent, pcol in links:
-        counts = (
-            pitches.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).cast("bigint").alias("missing_value"))
-            .agg(F.count(F.lit(1)).alias("pitches"))
-        )
-        keys = parent.select(F.col(pcol).cast("bigint").alias("_parent_key")).distinct()
-        missing = counts.join(keys, F.col("missing_value") == F.col("_parent_key"), "left_anti")
-        parts.append(missing.select(F.lit(name).alias("link"), "missing_value", "pitches"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.array(
+        *(F.struct(F.lit(link).alias("link"), F.col(c).cast("bigint").alias("missing_value")) for link, c, _, _ in links)
+    )
+    counts = (
+        pitches.select(F.inline(values)).where("missing_value IS NOT NULL")
+        .groupBy("link", "missing_value")
+        .agg(F.count(F.lit(1)).alias("pitches"))
+    )
+    parents = [p.select(F.lit(link).alias("link"), F.col(c).cast("bigint").alias("missing_value")) for link, _, p, c in links]
+    return counts.join(parents[0].union(parents[1]).union(parents[2]).distinct(), ["link", "missing_value"], "left_anti")
 
 
 def audit_lineup_coverage(at_bats: DataFrame, lineups: DataFrame) -> DataFrame:
