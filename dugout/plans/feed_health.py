@@ -112,7 +112,6 @@ def duplicate_pitch_report(raw: DataFrame) -> DataFrame:
             F.max("_last").alias("last_landed"),
         )
         .where(F.col("deliveries") > 1)
-        .orderBy("game_pk", "at_bat_number", "pitch_number")
     )
 
 

@@ -103,7 +103,7 @@ def zone_matchups(pitches: DataFrame, min_pitches: int = 3) -> DataFrame:
         "balls_in_play",
         "hits_allowed",
         rate("hits_allowed", "balls_in_play").alias("babip_allowed"),
-    ).orderBy("pitcher_id", "batter_id", "pitch_type", "zone")
+    )
 
 
 def batter_pitch_type_profile(pitches: DataFrame) -> DataFrame:
@@ -212,7 +212,6 @@ def pitcher_game_log(pitches: DataFrame, at_bats: DataFrame) -> DataFrame:
     return (
         thrown.join(faced, ["pitcher_id", "game_id"], "full_outer")
         .select("pitcher_id", "game_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-        .orderBy("pitcher_id", "game_id")
     )
 
 
