@@ -23,7 +23,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,35 +53,27 @@ def conform_raw_feed(df: DataFrame, schema: T.StructType = RAW_FEED_SCHEMA) -> D
     return df.select(*cols)
 
 
-# Archives write NULL as a lone NUL character so that NULL and the empty
-# string stay distinct in CSV (quoted fields would otherwise blur them).
-ARCHIVE_NULL = "\u0000"
-
-
-def read_raw_feed(
-    spark: SparkSession, path: str | list[str], fmt: str = "parquet", null_value: str | None = None
-) -> DataFrame:
+def read_raw_feed(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """All landed feed rows under ``path`` with the declared schema, untouched.
 
     CSV files are read as text with a header and cast by column name (an
     explicit CSV schema would bind by position).
     """
     if fmt == "csv":
-        reader = spark.read
-        if null_value is not None:
-            reader = reader.option("nullValue", null_value)
-        raw = (
-            reader.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-        return conform_raw_feed(raw)
+        return conform_raw_feed(_csv_reader(spark).csv(path))
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def in_date_range(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Rows whose ``game_date`` text parses and lies in ``[start, end]``; all rows without either.
 
@@ -132,16 +124,14 @@ def union_feed_chunks(
 def archive_raw_csv(raw: DataFrame, path: str) -> None:
     """Save the untouched feed as CSV files with a header line and no index column.
 
-    Every field is quoted and quotes are escaped by doubling, so leading and
-    trailing white space, commas, quotes, newlines and non-ASCII text come
-    back unchanged; NULL is written as a NUL character so it stays distinct
-    from the empty string; timestamps keep their microseconds.
+    Fields are quoted where they need it and quotes are escaped by doubling, so
+    leading and trailing white space, commas, quotes, newlines and non-ASCII text come
+    back unchanged.  NULL is written as nothing and the empty string as two
+    quotes, so they stay distinct; timestamps keep their microseconds.
     """
     (
         raw.write.mode("errorifexists")
         .option("header", True)
-        .option("nullValue", ARCHIVE_NULL)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -153,7 +143,8 @@ def archive_raw_csv(raw: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """An archive written by :func:`archive_raw_csv`, cast by name to the feed's types."""
-    return read_raw_feed(spark, path, fmt="csv", null_value=ARCHIVE_NULL)
+    # Without a text that stands for NULL, only fields with nothing in them are NULL.
+    return conform_raw_feed(_csv_reader(spark).option("nullValue", None).option("lineSep", "\n").csv(path))
 
 
 def date_chunks(start: dt.date, end: dt.date, days: int = 7) -> list[tuple[dt.date, dt.date]]:
