@@ -1,4 +1,6 @@
-"""The CSV archive gives back every value of the raw feed."""
+"""The CSV archive gives back every value of the raw feed and adds little to its size."""
+
+import glob
 
 from pyspark.sql import functions as F
 
@@ -19,3 +21,12 @@ def test_nulls_and_odd_texts_come_back(spark, tmp_path):
     assert found.schema == RAW_FEED_SCHEMA
     assert found.count() == 60_000
     assert found.exceptAll(raw).isEmpty()
+
+
+def test_plain_values_are_written_bare(spark, tmp_path):
+    row = spark.range(1).select(F.lit(600001).alias("game_pk"), F.lit("2023-05-01").alias("game_date"), F.lit("").alias("des"))
+    archive_raw_csv(conform_raw_feed(row).coalesce(1), f"{tmp_path}/archive")
+    (file,) = glob.glob(f"{tmp_path}/archive/*.csv")
+    header, line = open(file, encoding="utf-8").read().splitlines()
+    assert header == ",".join(RAW_FEED_SCHEMA.names)
+    assert line == "600001,2023-05-01" + "," * 14 + '""' + "," * 17
