@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dugout.plans.loading import PITCH_KEYS
 from dugout.schemas import HIT_RESULTS
+from dugout.sources.tables import cut_lineage
 
 #: Sides of the cells, in mph and degrees, from coarse to fine.
 CELLS = [40, 20, 10, 5]
@@ -41,7 +42,7 @@ def hit_probability_model(pitches: DataFrame) -> DataFrame:
     hit_probability``; nothing if there is no earlier season.  Only the two measurements count, so
     equal ones get equal probabilities.
     """
-    balls = batted_balls(pitches)
+    balls = cut_lineage(batted_balls(pitches))
     latest = balls.agg(F.max("season")).first()[0]
     earlier, rated = balls.where(F.col("season") < latest), balls.where(F.col("season") == latest)
     overall = earlier.agg(F.avg(F.col("is_hit").cast("int"))).first()[0]

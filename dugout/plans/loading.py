@@ -194,14 +194,18 @@ PITCH_KEYS = ["game_id", "at_bat_number", "pitch_number"]
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
     """One row per natural key: the delivery with the latest ``landed_at``; ties go
-    to the greatest clean values, compared left to right with NULL lowest."""
-    value_cols = PITCH_COLUMNS + ["landed_at"]
-    ordered = F.struct(F.col("landed_at").alias("_landed"), *[F.col(c) for c in value_cols])
-    return (
-        rows.groupBy(*PITCH_KEYS)
-        .agg(F.max(ordered).alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in value_cols])
-    )
+    to the greatest clean values, compared left to right with NULL lowest.
+
+    Rows in blocks stay in them.  Few pitches are delivered twice, so rows are dealt
+    out before they are grouped: grouping each input file first would sort it whole
+    and hardly make it smaller.
+    """
+    dealt = [BLOCK] if BLOCK in rows.columns else PITCH_KEYS
+    keys = [*PITCH_KEYS, *(c for c in dealt if c not in PITCH_KEYS)]
+    latest = F.max(F.struct("landed_at", *(c for c in PITCH_COLUMNS if c not in PITCH_KEYS)))
+    found = rows.repartition(*dealt).groupBy(*keys).agg(latest.alias("_latest"))
+    values = [F.col(c if c in keys else f"_latest.{c}").alias(c) for c in [*PITCH_COLUMNS, "landed_at"]]
+    return found.select(*values, *(c for c in keys if c not in PITCH_KEYS))
 
 
 def keyed_pitches(raw: DataFrame) -> DataFrame:

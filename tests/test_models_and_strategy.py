@@ -116,3 +116,8 @@ def test_hit_model_on_the_feed(spark, data_root):
     found = hit_model.hit_probability_model(current).selectExpr(
         f"avg(pow(hit_probability - int(is_hit), 2)) / avg(pow({rate} - int(is_hit), 2)) AS ratio").first()
     assert found.ratio < 0.99
+
+
+def test_hit_model_works_out_pitches_once(spark, data_root):
+    # The result reads stored balls, not the feed again for each step.
+    assert jobs.hit_probability_model(spark, f"{data_root}/sf0.01").inputFiles() == []
