@@ -218,13 +218,17 @@ def keyed_pitches(raw: DataFrame) -> DataFrame:
 def upsert_pitches(tables: LastingTables, batch: DataFrame, name: str = "pitches_current") -> None:
     """Merge one landed batch into the table of current pitches.
 
-    Only the game blocks the batch touches are read and rewritten.
+    The batch is added to the game blocks it touches.  Only blocks that then hold a pitch
+    twice, because an earlier batch had it too, are rewritten.
     """
-    incoming = cut_lineage(in_blocks(keyed_pitches(batch)))
-    rows = incoming.drop(BLOCK)
-    if name in tables.names():
-        rows = tables.read(name, touched_blocks(incoming)).unionByName(rows)
-    tables.replace(name, in_blocks(latest_deliveries(rows)))
+    known = name in tables.names()
+    stored = tables.append(name, latest_deliveries(in_blocks(keyed_pitches(batch))))
+    if known:
+        rows = in_blocks(tables.read(name, stored.blocks))
+        twice = rows.groupBy(BLOCK, *PITCH_KEYS).count().where("count > 1")
+        again = touched_blocks(twice)
+        if again:
+            tables.replace(name, latest_deliveries(in_blocks(tables.read(name, again))))
     tables.publish()
 
 

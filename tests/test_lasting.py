@@ -108,6 +108,20 @@ def test_upsert_keeps_rows_when_stopped(spark, root, feed):
     assert not diff(LastingTables(spark, root).read("pitches_current").collect(), before)
 
 
+def test_upsert_rewrites_only_blocks_with_known_pitches(spark, root):
+    def load(*rows):
+        loading.upsert_pitches(LastingTables(spark, root), raw_feed(spark, list(rows)))
+        found = LastingTables(spark, root).read("pitches_current")
+        return found.inputFiles(), {(r.game_id, r.at_bat_number, r.batter_id) for r in found.collect()}
+
+    first, _ = load({"game_pk": 1, "at_bat_number": 1, "batter": 7}, {"game_pk": 5001, "at_bat_number": 1, "batter": 7})
+    second, rows = load({"game_pk": 1, "at_bat_number": 2, "batter": 7})
+    assert set(first) < set(second) and len(rows) == 3
+    third, rows = load({"game_pk": 1, "at_bat_number": 1, "batter": 8})  # the same landing time: the greater batter counts
+    assert rows == {(1, 1, 8), (1, 2, 7), (5001, 1, 7)}
+    assert len(set(second) & set(third)) == 1
+
+
 @pytest.mark.parametrize(
     ("stream", "read"),
     [
