@@ -297,6 +297,12 @@ def nightly_load(tables: LastingTables, feed: DataFrame) -> DataFrame:
     return feed.sparkSession.createDataFrame([], LOAD_LOG)
 
 
+def _staged(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written once and read back, for steps that need them several times."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def build_database(tables: LastingTables, landed: Mapping[str, DataFrame], feed: DataFrame) -> DataFrame:
     """Build the six linked tables, parents first, from the landed tables and the raw feed.
 
@@ -309,7 +315,7 @@ def build_database(tables: LastingTables, landed: Mapping[str, DataFrame], feed:
     parents: dict[str, DataFrame] = {}
 
     def keep(table: str, checked: DataFrame) -> None:
-        checked = cut_lineage(checked)
+        checked = _staged(checked, f"{tables.root}/_stage/{table}_{uuid.uuid4().hex}")
         parents[table] = tables.replace(table, checked.where(F.size("failed_rules") == 0).drop("failed_rules")).rows
         tables.replace(f"rejected_{table}", checked.where(F.size("failed_rules") > 0))
 
@@ -320,8 +326,11 @@ def build_database(tables: LastingTables, landed: Mapping[str, DataFrame], feed:
     people = [("batter_id", players), ("pitcher_id", players)]
     pas = conform_schema(derive_at_bats(pitches), "at_bats").withColumn("at_bat_id", at_bat_id())
     keep("at_bats", _require_parents(pas, [("game_id", parents["games"].select("game_id")), *people]))
-    ids = parents["at_bats"].select(*PA_KEYS, "at_bat_id")
-    linked = conform_schema(pitches, "pitches").join(ids, PA_KEYS, "left").select(*PITCH_COLUMNS, "at_bat_id")
+    # Every numbered pitch has its plate appearance, and an id follows from its key.  So pitches need
+    # only meet the few plate appearances that were turned away, not the many that were loaded.
+    missing = tables.read("rejected_at_bats").select(*PA_KEYS, F.lit(True).alias("_missing"))
+    loaded_id = F.when(F.col("_missing").isNull(), at_bat_id()).alias("at_bat_id")
+    linked = conform_schema(pitches, "pitches").join(missing, PA_KEYS, "left").select(*PITCH_COLUMNS, loaded_id)
     orphan = F.when(F.col("at_bat_number").isNotNull() & F.col("at_bat_id").isNull(), F.lit("fk:at_bat_id"))
     keep("pitches", _require_parents(linked, people, [orphan]))
     tables.publish()

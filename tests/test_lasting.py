@@ -6,6 +6,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from dugout import jobs
 from dugout.operators.clean import clean_pitches
 from dugout.operators.plate_appearances import derive_at_bats
 from dugout.plans import loading
@@ -184,6 +185,14 @@ def test_bad_team_takes_its_rows_with_it(spark, root):
     assert {(r.at_bat_number, r.at_bat_id is None) for r in tables.read("pitches").collect()} == {(1, False), (3, False), (None, True)}
     assert {r.failed_rules[0] for r in tables.read("rejected_lineups").collect()} == {"fk:game_id", "fk:player_id"}
 
+def test_database_build_keeps_no_uncompressed_copies(spark, data_root, monkeypatch):
+    def unexpected(rows):
+        raise AssertionError("all rows would be stored uncompressed")
+
+    monkeypatch.setattr(loading, "cut_lineage", unexpected)
+    found = {r.table_name: r.loaded + r.rejected for r in jobs.build_database(spark, f"{data_root}/sf0.001").collect()}
+    assert found["pitches"] == jobs.clean_pitches(spark, f"{data_root}/sf0.001").count()
+
 
 def test_clustered_pitches_skip_by_every_column(spark, tmp_path, data_root):
     pyarrow = pytest.importorskip("pyarrow.parquet")
