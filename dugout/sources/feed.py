@@ -31,6 +31,8 @@ from dugout.functions.parsing import date_from_text
 from dugout.schemas import RAW_FEED_SCHEMA
 from dugout.sources.files import FileSystem
 
+#: Waves of a backfill that run at the same time.
+WAVES = 4
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 FAULTS = (PySparkException, Py4JJavaError)
@@ -173,7 +175,7 @@ def backfill_pitch_feed(
 
     The range is cut into consecutive ``chunk_days`` chunks covering every
     date, the last one included.  Pending chunks are written in waves of up
-    to ``chunks_per_job`` consecutive chunks: one distributed job per wave
+    to ``chunks_per_job`` consecutive chunks, a few waves at a time: one distributed job per wave
     reads the wave's dates (text bounds let Parquet skip unrelated row
     groups) and writes them partitioned by chunk.  After a wave commits,
     a small marker per chunk records it complete.  If a wave fails, it is
@@ -192,7 +194,10 @@ def backfill_pitch_feed(
     if start is None or end is None:
         d = date_from_text("game_date")
         bounds = [F.min(d), F.max(d)]
-        lo, hi = _or_readable(lambda rows: rows.select(*bounds).first(), feed, fmt, "the feed's date range")
+        # Each text is parsed once, however many pitches a date has.
+        lo, hi = _or_readable(
+            lambda rows: rows.select("game_date").distinct().select(*bounds).first(), feed, fmt, "the feed's date range"
+        )
         if lo is None:
             return spark.createDataFrame([], RAW_FEED_SCHEMA)
         start = start or lo.isoformat()
@@ -201,13 +206,23 @@ def backfill_pitch_feed(
     fs = FileSystem(spark, target)
     chunks = date_chunks(first, last, chunk_days)
     pending = [c for c in chunks if not fs.exists(_marker(target, c))]
-    for i in range(0, len(pending), chunks_per_job):
-        wave = pending[i : i + chunks_per_job]
+
+    def copy(wave: list[tuple[dt.date, dt.date]]) -> None:
         landed = _or_readable(
             lambda rows: _write_chunks(rows, target, wave, first, chunk_days), feed, fmt, f"{wave[0][0]}..{wave[-1][1]}"
         )
         for c in wave:
             fs.write_text(_marker(target, c), json.dumps({"start": c[0].isoformat(), "end": c[1].isoformat(), "path": landed[c]}))
+
+    # A wave may lie in a few files only, so several run at once to keep the cluster busy.
+    with ThreadPoolExecutor(WAVES) as pool:
+        running = [pool.submit(copy, pending[i : i + chunks_per_job]) for i in range(0, len(pending), chunks_per_job)]
+        try:
+            for wave in running:
+                wave.result()
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
     paths = []
     for c in chunks:
         m = _marker(target, c)
@@ -273,10 +288,14 @@ def _write_chunks(feed: DataFrame, target: str, wave, first: dt.date, chunk_days
 
     Returns where each chunk landed; empty chunks have no folder.
     """
-    lo, hi = wave[0][0].isoformat(), wave[-1][1].isoformat()
-    d = date_from_text("game_date")
-    chunk_start = F.date_add(F.lit(first), (F.floor(F.datediff(d, F.lit(first)) / chunk_days) * chunk_days).cast("int"))
+    lo, hi = wave[0][0], wave[-1][1]
+    # A text is a date of the wave exactly if it is one of these, so no row's text needs parsing.
+    dates = [(lo + dt.timedelta(days=i)).isoformat() for i in range((hi - lo).days + 1)]
+    text = F.col("game_date")
+    chunk_start = F.date_add(
+        F.lit(first), (F.floor(F.datediff(text.try_cast("date"), F.lit(first)) / chunk_days) * chunk_days).cast("int")
+    )
     attempt = f"{target}/attempt={uuid.uuid4().hex}"
-    rows = in_date_range(feed, lo, hi).withColumn("_chunk", F.date_format(chunk_start, "yyyy-MM-dd"))
+    rows = feed.where(text.between(dates[0], dates[-1]) & text.isin(dates)).withColumn("_chunk", chunk_start.cast("string"))
     rows.write.mode("errorifexists").partitionBy("_chunk").parquet(attempt)
     return {c: f"{attempt}/_chunk={c[0].isoformat()}" for c in wave}

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 import os
+import threading
 
 import pytest
 
@@ -81,3 +82,17 @@ def test_second_call_of_the_job_writes_nothing_new(spark, data_root, monkeypatch
 
     monkeypatch.setattr(feed, "_write_chunks", unexpected)
     assert jobs.backfill_pitch_feed(spark, f"{data_root}/sf0.001").count() == first
+
+
+def test_waves_run_side_by_side(spark, data_root, tmp_path, monkeypatch):
+    real, both = feed._write_chunks, threading.Barrier(2, timeout=60)
+
+    def meet(*args):
+        both.wait()  # fails unless a second wave starts before the first has ended
+        return real(*args)
+
+    monkeypatch.setattr(feed, "_write_chunks", meet)
+    source = f"{data_root}/sf0.001/pitch_feed.parquet"
+    found = backfill_pitch_feed(spark, source, f"{tmp_path}/target", "2023-04-01", "2023-09-30", chunks_per_job=14)
+    expected = feed.read_pitch_feed(spark, source, "2023-04-01", "2023-09-30")
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
