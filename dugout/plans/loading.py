@@ -33,6 +33,8 @@ from dugout.sources.lasting import BLOCK, LastingTables, in_blocks, touched_bloc
 from dugout.sources.tables import DIMENSIONS, conform_schema, cut_lineage, load_table, verify_load
 
 POST_SCORES = ["post_home_score", "post_away_score"]
+#: Pitches that one task groups into plate appearances: few enough to be sorted in memory.
+PITCHES_PER_TASK = 1_000_000
 
 
 def landed_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
@@ -53,7 +55,7 @@ def ingest(
     """Read, archive, clean, derive and load one date range; return table counts.
 
     Steps: check the landed files carry the required key columns (before
-    anything is written), archive the raw rows as CSV, append the cleaned
+    anything is written), archive the raw rows as gzipped CSV, append the cleaned
     pitches to ``<root>/pitches`` under a new ``load_id``, derive plate
     appearances from exactly that load (reading back its typed columns, not
     re-parsing the raw feed) and append them to ``<root>/at_bats``.  Loading
@@ -63,11 +65,12 @@ def ingest(
     require_feed_columns(landed_columns(spark, feed_path, fmt))
     raw = read_pitch_feed(spark, feed_path, start, end, fmt)
     load_id = uuid.uuid4().hex
-    archive_raw_csv(raw, f"{root}/archive/load_id={load_id}")
+    archive_raw_csv(raw, f"{root}/archive/load_id={load_id}", "gzip")
     pitches = clean_pitches(raw).withColumn("load_id", F.lit(load_id))
     pitches.write.mode("append").partitionBy("load_id").parquet(f"{root}/pitches")
     loaded = spark.read.parquet(f"{root}/pitches/load_id={load_id}")
-    at_bats = derive_at_bats(loaded).withColumn("load_id", F.lit(load_id))
+    tasks = max(1, -(-loaded.count() // PITCHES_PER_TASK))
+    at_bats = derive_at_bats(loaded.repartition(tasks, *PA_KEYS)).withColumn("load_id", F.lit(load_id))
     at_bats.write.mode("append").partitionBy("load_id").parquet(f"{root}/at_bats")
     return verify_load(spark, {"pitches": f"{root}/pitches", "at_bats": f"{root}/at_bats"})
 

@@ -123,13 +123,14 @@ def union_feed_chunks(
     return reduce(DataFrame.unionAll, chunks, spark.createDataFrame([], schema))
 
 
-def archive_raw_csv(raw: DataFrame, path: str) -> None:
+def archive_raw_csv(raw: DataFrame, path: str, compression: str = "none") -> None:
     """Save the untouched feed as CSV files with a header line and no index column.
 
     Fields are quoted where they need it and quotes are escaped by doubling, so
     leading and trailing white space, commas, quotes, newlines and non-ASCII text come
     back unchanged.  NULL is written as nothing and the empty string as two
-    quotes, so they stay distinct; timestamps keep their microseconds.
+    quotes, so they stay distinct; timestamps keep their microseconds.  With
+    ``compression`` (such as ``gzip``) the files are the same text, compressed.
     """
     (
         raw.write.mode("errorifexists")
@@ -139,6 +140,8 @@ def archive_raw_csv(raw: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("encoding", "UTF-8")
+        .option("compression", compression)
+        .option("zlib.compress.level", "BEST_SPEED")  # takes no longer than plain text
         .csv(path)
     )
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from dugout.operators.clean import clean_pitches
 from dugout.operators.plate_appearances import derive_at_bats
 from dugout.plans import loading
 from dugout.schemas import AT_BAT_COLUMNS, PITCH_COLUMNS
+from dugout.sources.feed import archive_raw_csv, read_archive
 from dugout.sources.lasting import LastingTables, in_blocks
 from dugout.sources.tables import new_run_root, read_table, write_clustered
 from dugout.streaming import feed_stream
@@ -160,6 +162,26 @@ def test_ingest_keeps_undated_rows(spark, root):
     assert {r.row_count for r in dated} == {1}
 
 
+def test_ingest_archives_every_value_in_little_space(spark, root, feed):
+    feed.write.parquet(f"{root}/feed")
+    loading.ingest(spark, f"{root}/feed", f"{root}/tables")
+    (archive,) = glob.glob(f"{root.removeprefix('file:')}/tables/archive/*")
+    assert not diff(read_archive(spark, archive).collect(), feed.collect())
+    archive_raw_csv(feed, f"{root}/plain")
+    sizes = [sum(map(os.path.getsize, glob.glob(f"{p}/part-*"))) for p in (archive, f"{root.removeprefix('file:')}/plain")]
+    assert 0 < sizes[0] < sizes[1] / 3
+
+
+def test_ingest_groups_pitches_in_parts_of_bounded_size(spark, root, feed, monkeypatch):
+    monkeypatch.setattr(loading, "PITCHES_PER_TASK", 1000)
+    feed.write.parquet(f"{root}/feed")
+    loading.ingest(spark, f"{root}/feed", f"{root}/tables")
+    at_bats = spark.read.parquet(f"{root}/tables/at_bats")
+    pitches = clean_pitches(feed)
+    assert len(at_bats.inputFiles()) == -(-pitches.count() // 1000) > 1
+    assert not diff(at_bats.select(*AT_BAT_COLUMNS).collect(), derive_at_bats(pitches).collect())
+
+
 def test_bad_team_takes_its_rows_with_it(spark, root):
     teams = spark.createDataFrame(
         [(1, "Ash", "AAA", "AL", "East", 2023), (2, "Bay", "BBB", "XL", "East", 2023), (3, "Cod", "CCC", None, None, 2023)],
